@@ -103,3 +103,16 @@ purchases AS (
 )"""
 
 PURCHASES_SQL = PURCHASES_CTE + "\nSELECT * FROM purchases"
+
+# Purchases in client order with neighbour values, for the reference SQL.
+ORDERED_CTE = """,
+ordered AS (
+    SELECT *,
+        lead(item) OVER w AS next_item,
+        lead(ts) OVER w AS next_ts,
+        row_number() OVER w AS seq,
+        count(*) OVER (PARTITION BY client_id) AS n
+    FROM purchases
+    WINDOW w AS (PARTITION BY client_id ORDER BY ts, event_id)
+),
+vocab AS (SELECT DISTINCT item FROM purchases)"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nextoffer.operators import recommend, transitions as tr
 from nextoffer.operators.sequence import vocabulary
+from nextoffer.plans.base import ORDERED_CTE as _ORDERED
 from nextoffer.plans.base import PURCHASES_CTE, purchases, write_table
 
 
@@ -37,17 +38,6 @@ def top_n_unowned_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommend.top_n_unowned(p, tr.decayed_transitions(p), vocabulary(p), n=3)
 
 
-_ORDERED = """,
-ordered AS (
-    SELECT *,
-        lead(item) OVER w AS next_item,
-        lead(ts) OVER w AS next_ts,
-        row_number() OVER w AS seq,
-        count(*) OVER (PARTITION BY client_id) AS n
-    FROM purchases
-    WINDOW w AS (PARTITION BY client_id ORDER BY ts, event_id)
-)"""
-
 TRANSITIONS_SQL = PURCHASES_CTE + _ORDERED + """,
 counts AS (
     SELECT item AS from_item, next_item AS to_item, count(*) AS pairs
@@ -72,7 +62,6 @@ trans AS (
 DECAYED_TRANSITIONS_SQL = PURCHASES_CTE + _ORDERED + _DECAYED + "\nSELECT * FROM trans"
 
 _GRID = """,
-vocab AS (SELECT DISTINCT item FROM purchases),
 grid AS (
     SELECT a.item AS from_item, b.item AS to_item, coalesce(t.prob, 0.0) AS p
     FROM vocab a CROSS JOIN vocab b
