@@ -116,3 +116,43 @@ ordered AS (
     WINDOW w AS (PARTITION BY client_id ORDER BY ts, event_id)
 ),
 vocab AS (SELECT DISTINCT item FROM purchases)"""
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    fs, p = _hadoop_path(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v=") and fs.exists(
+            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+        ):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def upsert_table(df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Merge ``df`` into the versioned table ``name`` by ``keys`` and return the new version.
+
+    Rows of ``df`` replace stored rows with the same keys; other stored rows
+    are kept. Each merge writes a complete new version (``v=<n>``) next to the
+    previous one, so a failed write never damages the current table and a
+    repeated merge of the same input yields the same content.
+    """
+    spark = df.sparkSession
+    root = output_path(spark, name)
+    versions = _versions(spark, root)
+    merged = df
+    if versions:
+        current = spark.read.parquet(f"{root}/v={versions[-1]}")
+        merged = current.join(df.select(*keys), keys, "left_anti").unionByName(df)
+    nxt = (versions[-1] + 1) if versions else 1
+    merged.write.mode("overwrite").parquet(f"{root}/v={nxt}")
+    return spark.read.parquet(f"{root}/v={nxt}")
