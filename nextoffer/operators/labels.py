@@ -103,4 +103,5 @@ def expand_candidates(
         (1 - had).alias("is_new_item"),
         "anchor_item",
         "ts",
+        F.col("last_ts").alias("cand_last_ts"),
     ).withColumnRenamed("prior_count", "cand_prior_count")
