@@ -34,8 +34,13 @@ def add_scores(cands: DataFrame, grid: DataFrame, pop: DataFrame) -> DataFrame:
 
 
 def with_rank(df: DataFrame, score: str, query: Sequence[str] = ("event_id",), name: str = "rank") -> DataFrame:
-    """1-based ordinal rank by score descending, ties by smaller candidate."""
-    w = Window.partitionBy(*query).orderBy(F.desc(score), "candidate")
+    """1-based ordinal rank by score descending, ties by smaller candidate.
+
+    An offer with two policyholders yields two anchors with one event_id;
+    client_id settles the order between their otherwise equal rows.
+    """
+    order = [F.desc(score), "candidate"] + (["client_id"] if "client_id" in df.columns else [])
+    w = Window.partitionBy(*query).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 

@@ -290,7 +290,7 @@ scored0 AS (
     LEFT JOIN pop pp ON pp.item = c.candidate
 ),
 scored AS (
-    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY p DESC, candidate) AS rank FROM scored0
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY p DESC, candidate, client_id) AS rank FROM scored0
 ),
 pq AS (
     SELECT event_id, min(rank) FILTER (WHERE label = 1) AS best, sum(label) AS positives,
@@ -394,8 +394,8 @@ FROM (SELECT event_id, candidate, p, max(p) OVER (PARTITION BY event_id) AS m FR
 RANK_FUSION_SQL = _SCORED + """,
 r AS (
     SELECT event_id, candidate,
-        CAST(row_number() OVER (PARTITION BY event_id ORDER BY p DESC, candidate) AS INTEGER) AS rank_p,
-        CAST(row_number() OVER (PARTITION BY event_id ORDER BY pop DESC, candidate) AS INTEGER) AS rank_pop
+        CAST(row_number() OVER (PARTITION BY event_id ORDER BY p DESC, candidate, client_id) AS INTEGER) AS rank_p,
+        CAST(row_number() OVER (PARTITION BY event_id ORDER BY pop DESC, candidate, client_id) AS INTEGER) AS rank_pop
     FROM scored
 )
 SELECT event_id, candidate, rank_p, rank_pop, 0.5 / (60 + rank_p) + 0.5 / (60 + rank_pop) AS rrf FROM r"""
