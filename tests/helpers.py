@@ -35,3 +35,38 @@ def norm(v):
 
 def canon(rows) -> list:
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return float("%.6g" % v)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _raw(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, (list, tuple)):
+        return tuple(_raw(x) for x in v)
+    if hasattr(v, "isoformat"):
+        return v.isoformat()[:19]
+    return v
+
+
+def assert_rows_equal(got, expected) -> None:
+    """Order-insensitive row comparison with a relative tolerance on doubles."""
+    a = sorted((tuple(_raw(x) for x in r) for r in got), key=lambda r: repr(_coarse(r)))
+    b = sorted((tuple(_raw(x) for x in r) for r in expected), key=lambda r: repr(_coarse(r)))
+    assert len(a) == len(b)
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
+    assert not bad, bad[:3]
