@@ -99,20 +99,26 @@ def summarize(pq: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
 
 def sliced_metrics(pq: DataFrame) -> DataFrame:
-    """Metrics for 'all', 'renewal' and 'cross_sell' queries, plus the tuning objective."""
+    """Metrics for 'all', 'renewal' and 'cross_sell' queries, plus the tuning objective.
+
+    One rollup over the per-query table yields the overall and per-slice rows.
+    """
     pq = pq.withColumn("slice", F.when(F.col("renewal") == 1, "renewal").otherwise("cross_sell"))
-    overall = summarize(pq).select(F.lit("all").alias("slice"), "metric", "value", "queries")
-    by_slice = summarize(pq, ["slice"])
-    hr3 = overall.filter(F.col("metric") == "hr3").select("value").scalar()
-    nd3 = overall.filter(F.col("metric") == "ndcg3").select("value").scalar()
-    n = overall.filter(F.col("metric") == "hr3").select("queries").scalar()
-    objective = pq.sparkSession.range(1).select(
-        F.lit("all").alias("slice"),
+    aggs = [F.count(F.lit(1)).alias("n_queries")]
+    for m in METRICS:
+        aggs += [F.avg(m).alias(m), F.count(m).alias(f"n_{m}")]
+    s = pq.rollup("slice").agg(*aggs).withColumn("slice", F.coalesce("slice", F.lit("all")))
+    rows = [
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"), F.col(f"n_{m}").alias("queries"))
+        for m in METRICS
+    ]
+    objective = F.struct(
         F.lit("objective").alias("metric"),
-        (0.4 * hr3 + 0.6 * nd3).alias("value"),
-        n.alias("queries"),
+        (0.4 * F.col("hr3") + 0.6 * F.col("ndcg3")).alias("value"),
+        F.col("n_queries").alias("queries"),
     )
-    return overall.unionByName(by_slice).unionByName(objective)
+    all_rows = F.when(F.col("slice") == "all", F.array(*rows, objective)).otherwise(F.array(*rows))
+    return s.select("slice", F.explode(all_rows).alias("r")).select("slice", "r.metric", "r.value", "r.queries")
 
 
 def normalize(df: DataFrame, score: str, name: str, query: Sequence[str] = ("event_id",), constant: float = 0.0) -> DataFrame:

@@ -7,6 +7,8 @@ every executor can reach them. The library never invents that folder.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,13 +54,39 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return spark.read.parquet(path)
 
 
+# Bump when the purchase-history rules change, so stored copies are rebuilt.
+PURCHASES_VERSION = 1
+PURCHASE_SOURCES = ("offers", "offer_parties", "party_roles")
+
+
+def _source_stamp(spark: SparkSession, source_dir: str) -> str:
+    """Path, sizes and modification times of the purchase sources."""
+    parts = [os.path.abspath(source_dir), str(PURCHASES_VERSION)]
+    for name in PURCHASE_SOURCES:
+        fs, p = _hadoop_path(spark, f"{source_dir.rstrip('/')}/{name}.parquet")
+        st = fs.getContentSummary(p)
+        parts.append(f"{name}:{st.getLength()}:{fs.getFileStatus(p).getModificationTime()}")
+    return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
+
+
 def purchases(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned purchase history built from the source folder."""
-    return build_purchases(
-        load(spark, source_dir, "offers"),
-        load(spark, source_dir, "offer_parties"),
-        load(spark, source_dir, "party_roles"),
-    )
+    """Cleaned purchase history of the source folder, materialised once per source version.
+
+    The history is written to the shared folder the first time it is needed
+    and read back afterwards: jobs that act on it several times (vocabulary,
+    counts, model fits) reuse one copy, and its lineage is cut, so a lost
+    executor never replays the three-table join. A change of the source
+    files (size or modification time) or of the cleaning rules gives a new copy.
+    """
+    path = output_path(spark, f"purchase_history/{_source_stamp(spark, source_dir)}")
+    fs, p = _hadoop_path(spark, f"{path}/_SUCCESS")
+    if not fs.exists(p):
+        build_purchases(
+            load(spark, source_dir, "offers"),
+            load(spark, source_dir, "offer_parties"),
+            load(spark, source_dir, "party_roles"),
+        ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def purchases_with_geography(spark: SparkSession, source_dir: str) -> DataFrame:
