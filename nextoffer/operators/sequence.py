@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNBOUNDED = Window.unboundedPreceding
-UNBOUNDED_F = Window.unboundedFollowing
 
 
 def running_totals(
@@ -126,11 +125,18 @@ def sessions(purchases: DataFrame) -> DataFrame:
 
 
 def within_session(df: DataFrame) -> DataFrame:
-    """Add the items of earlier and later purchases of the same session."""
-    w = Window.partitionBy("client_id", "ts").orderBy("event_id")
-    return df.withColumn(
-        "items_before", F.collect_list("item").over(w.rowsBetween(UNBOUNDED, -1))
-    ).withColumn("items_after", F.collect_list("item").over(w.rowsBetween(1, UNBOUNDED_F)))
+    """Add the distinct items of earlier and of later purchases of the same session.
+
+    Both are growing frames (the later items run over the reversed order), so
+    a busy client-day costs linear time, and the sets are bounded by the
+    catalogue.
+    """
+    part = Window.partitionBy("client_id", "ts")
+    before = part.orderBy("event_id").rowsBetween(UNBOUNDED, -1)
+    after = part.orderBy(F.desc("event_id")).rowsBetween(UNBOUNDED, -1)
+    return df.withColumn("items_before", F.collect_set("item").over(before)).withColumn(
+        "items_after", F.collect_set("item").over(after)
+    )
 
 
 def item_history(purchases: DataFrame, anchors: DataFrame, vocabulary: Sequence[int]) -> DataFrame:
@@ -198,9 +204,14 @@ def item_history(purchases: DataFrame, anchors: DataFrame, vocabulary: Sequence[
     )
 
 
-def vocabulary(purchases: DataFrame, column: str = "item", limit: int = 10_000) -> list[int]:
+def vocabulary(purchases: DataFrame, column: str = "item", limit: int = 1_000) -> list[int]:
     """Sorted distinct items, frozen on the driver; bounded by the catalogue size."""
     rows = purchases.select(column).distinct().limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"more than {limit} distinct {column} values; not a catalogue")
     return sorted(r[0] for r in rows if r[0] is not None)
+
+
+def bounded_broadcast(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast only if it has at most ``limit`` rows (checked with a count)."""
+    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
