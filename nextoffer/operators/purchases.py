@@ -46,7 +46,11 @@ def bounded_values(df: DataFrame, column: str, limit: int = MAX_LOOKUP_VALUES) -
 
 
 def issued_offers(offers: DataFrame) -> DataFrame:
-    """One row per issued contract: its earliest offer by (issued_at, offer_id)."""
+    """One row per issued contract: its earliest offer by (issued_at, offer_id).
+
+    Every column of ``offers`` rides along in the aggregation, so callers
+    select the columns they need first; the scan then reads only those.
+    """
     issued = offers.filter(
         F.col("contract_id").isNotNull()
         & (F.col("contract_id") != 0)
@@ -76,7 +80,8 @@ def build_purchases(offers: DataFrame, parties: DataFrame, roles: DataFrame) ->
     ``ts`` is the calendar date of issue, so day differences count date
     boundaries. Money NaN becomes null; flags are 1 only for an exact 'D'.
     """
-    o = issued_offers(offers).select(
+    needed = ["offer_id", "contract_id", "product_type", "issued_at", "premium_total", "sum_insured", "has_claim", "has_debt"]
+    o = issued_offers(offers.select(*needed)).select(
         F.col("offer_id").alias("event_id"),
         "contract_id",
         F.to_date("issued_at").alias("ts"),

@@ -39,14 +39,21 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/nextoffer/tables/{name}"
 
 
-def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(
+    df: DataFrame, name: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None
+) -> DataFrame:
     """Write ``df`` as the parquet table ``name`` (replacing it) and read it back.
 
     Reading the written table back cuts the lineage, so a lost executor never
-    forces the upstream plan to run again.
+    forces the upstream plan to run again. A partitioned table is first
+    range-partitioned on its partition columns (then ``cluster_by``), so each
+    task writes a few large files instead of one small file per partition
+    value, and rows are clustered for later reads.
     """
     spark = df.sparkSession
     path = output_path(spark, name)
+    if partition_by:
+        df = df.repartitionByRange(*partition_by, *(cluster_by or []))
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
+from nextoffer.operators.purchases import build_purchases
 from nextoffer.plans import evaluation, features, recommendations
-from nextoffer.plans.base import purchases
+from nextoffer.sources.tables import load
 
 
 def _plan(df) -> str:
@@ -17,9 +18,12 @@ def _plan(df) -> str:
 
 
 def test_issue_filter_reaches_the_scan(spark, sf_small):
-    plan = _plan(purchases(spark, sf_small))
+    tables = [load(spark, sf_small, t) for t in ("offers", "offer_parties", "party_roles")]
+    plan = _plan(build_purchases(*tables))
     assert "PushedFilters: [IsNotNull(contract_id), Not(EqualTo(contract_id,0))" in plan
-    assert "IsNotNull(client_id)" in plan
+    assert "IsNotNull(client_id)" in plan and "In(role_id," in plan
+    # Only the columns the purchase history needs are read from offers.
+    assert "entered_at" not in plan and "broker_id" not in plan
 
 
 def test_no_python_udfs_or_cartesian_products(spark, sf_small):
