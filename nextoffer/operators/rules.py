@@ -127,6 +127,6 @@ def explain(recs: DataFrame, p: DataFrame, rules: DataFrame) -> DataFrame:
         F.desc("lift"), F.desc("confidence"), F.size("antecedent"), "antecedent"
     )
     best = m.withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1).drop("r", "key")
-    return x.join(best, ["portfolio", "item"], "left").select(
+    return x.join(bounded_broadcast(best), ["portfolio", "item"], "left").select(
         "client_id", "rank", "item", "antecedent", "lift", "confidence"
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,23 @@ def _source_stamp(spark: SparkSession, source_dir: str) -> str:
     return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
 
 
+def materialized(spark: SparkSession, name: str, stamp: str, build) -> DataFrame:
+    """Read the table ``name`` for version ``stamp``, building and writing it first if absent.
+
+    The table is written to a fresh folder and renamed into place, so a
+    concurrent or failed build never leaves a half-written table behind.
+    """
+    path = output_path(spark, f"{name}/{stamp}")
+    fs, p = _hadoop_path(spark, f"{path}/_SUCCESS")
+    if not fs.exists(p):
+        tmp = f"{path}.__{uuid.uuid4().hex}"
+        build().write.mode("overwrite").parquet(tmp)
+        jvm = spark.sparkContext._jvm
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), jvm.org.apache.hadoop.fs.Path(path)):
+            fs.delete(jvm.org.apache.hadoop.fs.Path(tmp), True)
+    return spark.read.parquet(path)
+
+
 def purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned purchase history of the source folder, materialised once per source version.
 
@@ -85,15 +103,21 @@ def purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     executor never replays the three-table join. A change of the source
     files (size or modification time) or of the cleaning rules gives a new copy.
     """
-    path = output_path(spark, f"purchase_history/{_source_stamp(spark, source_dir)}")
-    fs, p = _hadoop_path(spark, f"{path}/_SUCCESS")
-    if not fs.exists(p):
-        build_purchases(
+    return materialized(
+        spark,
+        "purchase_history",
+        _source_stamp(spark, source_dir),
+        lambda: build_purchases(
             load(spark, source_dir, "offers"),
             load(spark, source_dir, "offer_parties"),
             load(spark, source_dir, "party_roles"),
-        ).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        ),
+    )
+
+
+def source_stamp(spark: SparkSession, source_dir: str) -> str:
+    """Version key of the purchase sources, for tables derived from them."""
+    return _source_stamp(spark, source_dir)
 
 
 def purchases_with_geography(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextoffer.operators import clients as cl
@@ -89,10 +89,19 @@ def segment_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     parties = load(spark, source_dir, "offer_parties")
     roles = load(spark, source_dir, "party_roles")
     p = purchase_geography(parties, roles, purchases(spark, source_dir))
+    # Pairs are counted per client first, so client attributes join onto at
+    # most (municipalities x catalogue^2) rows per client, not onto purchases.
+    pairs = tr.consecutive_pairs(p, extra=["municipality"]).groupBy(
+        "client_id", "municipality", "from_item", "to_item"
+    ).agg(F.count(F.lit(1)).alias("n"))
     dim = client_dimension(spark, source_dir).select("client_id", "age_band", "owner_type")
-    p = p.join(dim, "client_id", "left")
+    x = pairs.join(dim, "client_id", "left")
     seg = ["age_band", "owner_type", "municipality"]
-    return tr.segment_transitions(p, seg).select(*seg, "from_item", "to_item", "pairs", "prob")
+    counts = x.groupBy(*seg, "from_item", "to_item").agg(F.sum("n").alias("pairs"))
+    w = Window.partitionBy(*seg, "from_item")
+    return counts.withColumn("prob", F.col("pairs") / F.sum("pairs").over(w)).select(
+        *seg, "from_item", "to_item", "pairs", "prob"
+    )
 
 
 def popularity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from nextoffer.operators.purchases import purchase_geography
 from nextoffer.operators.stats import global_popularity
 from nextoffer.operators.transitions import decayed_transitions, transition_grid
 from nextoffer.operators.sequence import vocabulary
-from nextoffer.plans.base import PURCHASES_CTE, purchases
+from nextoffer.plans.base import PURCHASES_CTE, materialized, purchases, source_stamp
 from nextoffer.plans.features import CANDIDATES_CTE, candidates
 from nextoffer.sources.tables import load
 
@@ -27,8 +27,18 @@ def scored_candidates(p: DataFrame) -> DataFrame:
     return rk.with_rank(s, "p")
 
 
+# Bump when candidate or scoring rules change, so stored copies are rebuilt.
+SCORED_VERSION = 1
+
+
 def _scored(spark: SparkSession, source_dir: str) -> DataFrame:
-    return scored_candidates(purchases(spark, source_dir))
+    """Scored candidate rows of the source, materialised once per source version.
+
+    Fifteen evaluation and fusion jobs read this table; building it once cuts
+    their lineage at the largest intermediate (anchors x catalogue).
+    """
+    stamp = f"{source_stamp(spark, source_dir)}-{SCORED_VERSION}"
+    return materialized(spark, "scored_candidates", stamp, lambda: scored_candidates(purchases(spark, source_dir)))
 
 
 def ranking_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
