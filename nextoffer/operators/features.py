@@ -84,15 +84,15 @@ def _mean_of(cols: Sequence[str]) -> F.Column:
 def rolling_premium_means(p: DataFrame) -> DataFrame:
     x = with_counts(p)
     x = neighbours(x, ["amount"], [1, 2, 3])
-    x = running_totals(
-        x,
-        {"__sum": F.col("amount"), "__n": F.col("amount").isNotNull().cast("int")},
-    )
+    # Premiums carry cents; an exact decimal sum keeps the expanding mean
+    # independent of how partial sums are combined.
+    x = running_totals(x, {"__sum": F.col("amount")}, dtype="decimal(38,6)")
+    x = running_totals(x, {"__n": F.col("amount").isNotNull().cast("int")})
     return x.select(
         *KEY,
         _mean_of(["amount_prev1", "amount_prev2", "amount_prev3"]).alias("prev3_mean"),
         _mean_of(["amount_prev1", "amount_prev2", "amount"]).alias("last3_mean"),
-        F.when(F.col("__n") > 0, F.col("__sum") / F.col("__n")).alias("expanding_mean"),
+        F.when(F.col("__n") > 0, F.col("__sum").cast("double") / F.col("__n")).alias("expanding_mean"),
     )
 
 

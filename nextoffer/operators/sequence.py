@@ -31,30 +31,34 @@ def running_totals(
     values: dict[str, Column],
     keys: Sequence[str] = ("client_id",),
     inclusive: bool = False,
+    dtype: str = "double",
 ) -> DataFrame:
     """Add, per ``keys`` partition in (ts, event_id) order, the sum of each value
     over the rows strictly before each row (or up to and including it).
 
     Nulls count as 0. Works at two grains so a heavy key is spread over its
     days: session prefix sums per ``keys`` plus sums inside ``keys + ts``.
+    A decimal ``dtype`` makes money sums exact, so they do not depend on the
+    order in which partial sums meet.
     """
     keys = list(keys)
     day = keys + ["ts"]
     tmp = {name: f"__v_{name}" for name in values}
     v = df
+    zero = F.lit(0).cast(dtype)
     for name, expr in values.items():
-        v = v.withColumn(tmp[name], F.coalesce(expr.cast("double"), F.lit(0.0)))
+        v = v.withColumn(tmp[name], F.coalesce(expr.cast(dtype), zero))
     sess = v.groupBy(*day).agg(*[F.sum(tmp[n]).alias(f"__s_{n}") for n in values])
     w_sess = Window.partitionBy(*keys).orderBy("ts").rowsBetween(UNBOUNDED, -1)
     sess = sess.select(
         *day,
-        *[F.coalesce(F.sum(f"__s_{n}").over(w_sess), F.lit(0.0)).alias(f"__b_{n}") for n in values],
+        *[F.coalesce(F.sum(f"__s_{n}").over(w_sess), zero).alias(f"__b_{n}") for n in values],
     )
     w_in = Window.partitionBy(*day).orderBy("event_id").rowsBetween(
         UNBOUNDED, 0 if inclusive else -1
     )
     for n in values:
-        v = v.withColumn(f"__w_{n}", F.coalesce(F.sum(tmp[n]).over(w_in), F.lit(0.0)))
+        v = v.withColumn(f"__w_{n}", F.coalesce(F.sum(tmp[n]).over(w_in), zero))
     out = v.join(sess, day)
     for n in values:
         out = out.withColumn(n, F.col(f"__b_{n}") + F.col(f"__w_{n}"))

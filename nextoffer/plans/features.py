@@ -77,13 +77,6 @@ def session_anchors(spark: SparkSession, source_dir: str) -> DataFrame:
     return ft.session_anchors(purchases(spark, source_dir)).select("client_id", "ts", "event_id", "item")
 
 
-def _labels(mode: str):
-    def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return lb.labels(purchases(spark, source_dir), mode)
-
-    return job
-
-
 def next_purchase_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label each purchase with the product of the next purchase."""
     return lb.labels(purchases(spark, source_dir), "next")
@@ -156,7 +149,9 @@ ROLLING_PREMIUM_MEANS_SQL = PURCHASES_CTE + f"""
 SELECT client_id, event_id,
     avg(amount) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS prev3_mean,
     avg(amount) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS last3_mean,
-    avg(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS expanding_mean
+    CASE WHEN count(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > 0
+        THEN CAST(sum(CAST(amount AS DECIMAL(38, 6))) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS DOUBLE)
+             / count(amount) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) END AS expanding_mean
 FROM purchases {_W}"""
 
 HISTORY_COUNTS_SQL = PURCHASES_CTE + """
