@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextoffer.operators.sequence import bounded_broadcast
 
 K_NEIGHBOURS = 50
 
@@ -66,9 +65,10 @@ def neighbour_scores(p: DataFrame, k: int = K_NEIGHBOURS) -> DataFrame:
 def scores_for(cb: DataFrame, k: int = K_NEIGHBOURS) -> DataFrame:
     s = basket_scores(cb, k).filter(F.col("score") > 0)
     s = s.withColumn("norm_score", F.col("score") / F.max("score").over(Window.partitionBy("basket")))
-    # Many clients share a common basket; the per-basket scores are broadcast
-    # (size checked) so that basket never lands in a single join task.
-    out = cb.join(bounded_broadcast(s), "basket")
+    # Many clients share a common basket. The per-basket score table is small
+    # (distinct baskets x catalogue); adaptive execution broadcasts it from its
+    # measured size, or splits the common basket's partition as a skewed join.
+    out = cb.join(s, "basket")
     return out.select(
         "client_id",
         "item",

@@ -5,7 +5,10 @@ joining every itemset to its proper subsets, so consequents may hold several
 products (FP-Growth's own rules keep single-item consequents only).
 Scoring works per *distinct portfolio* rather than per purchase: many
 purchases share a portfolio, and the rule table and the portfolio table are
-both bounded by the catalogue's combinations, not by the data volume.
+both bounded by the catalogue's combinations, not by the data volume. Joins
+against these small tables are left to adaptive execution, which broadcasts
+them from their measured size (a common portfolio would otherwise skew the
+join) or splits the skewed partition.
 """
 
 from __future__ import annotations
@@ -14,10 +17,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextoffer.operators.sequence import bounded_broadcast, item_history, vocabulary
+from nextoffer.operators.sequence import item_history, vocabulary
 
-# Broadcast the distinct-portfolio score table only below this many rows.
-MAX_BROADCAST_PORTFOLIOS = 200_000
 
 
 def baskets(p: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def portfolio_scores(portfolios: DataFrame, rules: DataFrame, formula: str = "v1
     first = r.withColumn("key", F.element_at("antecedent", 1))
     pf = portfolios.select("portfolio", F.explode("portfolio").alias("key"))
     # Join on the antecedent's smallest item, then test full containment.
-    m = pf.join(bounded_broadcast(first), "key").filter(F.size(F.array_except("antecedent", "portfolio")) == 0)
+    m = pf.join(first, "key").filter(F.size(F.array_except("antecedent", "portfolio")) == 0)
     agg = F.max("w") if formula == "v10" else F.sum("w")
     return m.groupBy("portfolio", "candidate").agg(agg.alias("score"))
 
@@ -107,7 +108,7 @@ def rule_scores(p: DataFrame, rules: DataFrame, formula: str = "v11") -> DataFra
     h = item_history(p, p.select("client_id", "event_id", "ts"), vocab).filter(F.col("prior_count") > 0)
     port = h.groupBy("client_id", "event_id").agg(F.array_sort(F.collect_list("candidate")).alias("portfolio"))
     distinct = port.select("portfolio").distinct()
-    scores = bounded_broadcast(portfolio_scores(distinct, rules, formula), MAX_BROADCAST_PORTFOLIOS)
+    scores = portfolio_scores(distinct, rules, formula)
     return port.join(scores, "portfolio").filter(F.col("score") > 0).select(
         "client_id", "event_id", "candidate", "score"
     )
@@ -122,11 +123,11 @@ def explain(recs: DataFrame, p: DataFrame, rules: DataFrame) -> DataFrame:
         "key", F.element_at("antecedent", 1)
     )
     pk = pairs.select("portfolio", "item", F.explode("portfolio").alias("key"))
-    m = pk.join(bounded_broadcast(r), ["key", "item"]).filter(F.size(F.array_except("antecedent", "portfolio")) == 0)
+    m = pk.join(r, ["key", "item"]).filter(F.size(F.array_except("antecedent", "portfolio")) == 0)
     w = Window.partitionBy("portfolio", "item").orderBy(
         F.desc("lift"), F.desc("confidence"), F.size("antecedent"), "antecedent"
     )
     best = m.withColumn("r", F.row_number().over(w)).filter(F.col("r") == 1).drop("r", "key")
-    return x.join(bounded_broadcast(best), ["portfolio", "item"], "left").select(
+    return x.join(best, ["portfolio", "item"], "left").select(
         "client_id", "rank", "item", "antecedent", "lift", "confidence"
     )

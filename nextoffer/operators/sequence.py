@@ -215,7 +215,3 @@ def vocabulary(purchases: DataFrame, column: str = "item", limit: int = 1_000) -
         raise ValueError(f"more than {limit} distinct {column} values; not a catalogue")
     return sorted(r[0] for r in rows if r[0] is not None)
 
-
-def bounded_broadcast(df: DataFrame, limit: int = 1_000_000) -> DataFrame:
-    """``df`` marked for broadcast only if it has at most ``limit`` rows (checked with a count)."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df

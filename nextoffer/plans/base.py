@@ -37,7 +37,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/nextoffer/tables/{name}"
+    """Location of table ``name`` under the shared folder.
+
+    The optional session setting ``spark.nextoffer.namespace`` separates table
+    sets (for example one per environment or per benchmark run).
+    """
+    ns = spark.conf.get("spark.nextoffer.namespace", "default")
+    return f"{shared_dir(spark)}/nextoffer/{ns}/tables/{name}"
 
 
 def write_table(
