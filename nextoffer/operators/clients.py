@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,17 @@ def _marital(c: str | Column) -> Column:
     return F.when(x == 2, F.lit(0)).otherwise(x)
 
 
+def golden_record(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """One row per ``key``: every column takes its first non-null value in ``order``.
+
+    An aggregation (``min_by`` with a null ordering for null values), so the
+    rows of a key are combined map-side first, whatever their number.
+    """
+    rank = F.struct(*[F.col(c) for c in order])
+    cols = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(*[F.min_by(c, F.when(F.col(c).isNotNull(), rank)).alias(c) for c in cols])
+
+
 def merge_master(master: DataFrame) -> DataFrame:
     """One record per client: every column takes its smallest non-null value."""
     cols = [c for c in master.columns if c != "client_id"]

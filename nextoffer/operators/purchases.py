@@ -108,3 +108,11 @@ def purchase_geography(parties: DataFrame, roles: DataFrame, purchases: DataFram
         .agg(F.min("municipality").alias("municipality"), F.min("province").alias("province"))
     )
     return purchases.join(geo, ["event_id", "client_id"], "left")
+
+
+def record_age(df: DataFrame, as_of: str, ts: str = "ts") -> DataFrame:
+    """Add the issue year, whole days between ``ts`` and ``as_of``, and that span in years (days / 365.25)."""
+    days = F.datediff(F.to_date(F.lit(as_of)), F.to_date(ts))
+    return df.withColumn("issue_year", F.year(ts)).withColumn("days_old", days).withColumn(
+        "years_old", days / 365.25
+    )

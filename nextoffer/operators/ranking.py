@@ -242,3 +242,41 @@ def auc_by_group(df: DataFrame, group: str, score: str) -> DataFrame:
         "positives",
         "negatives",
     )
+
+
+def objective_v11(sliced: DataFrame, min_cross_sell: int = 10) -> DataFrame:
+    """Alternative tuning objective over sliced metrics, as one row.
+
+    0.4 HR@1 + 0.2 HR@1(cross-sell) + 0.2 HR@1(renewal) + 0.2 NDCG@3
+    - 0.3 max(0, HR@1(renewal) - HR@1(cross-sell) - 0.15); NDCG@3 alone when
+    there are at most ``min_cross_sell`` cross-sell queries.
+    """
+
+    def pick(slice_: str, metric: str, col: str = "value") -> Column:
+        return F.max(F.when((F.col("slice") == slice_) & (F.col("metric") == metric), F.col(col)))
+
+    m = sliced.agg(
+        pick("all", "hr1").alias("hr1"),
+        pick("cross_sell", "hr1").alias("hr1_cross"),
+        pick("renewal", "hr1").alias("hr1_renewal"),
+        pick("all", "ndcg3").alias("ndcg3"),
+        pick("cross_sell", "hr1", "queries").alias("n_cross"),
+    )
+    hc, hr = F.coalesce("hr1_cross", F.lit(0.0)), F.coalesce("hr1_renewal", F.lit(0.0))
+    full = (
+        0.4 * F.col("hr1") + 0.2 * hc + 0.2 * hr + 0.2 * F.col("ndcg3")
+        - 0.3 * F.greatest(F.lit(0.0), hr - hc - 0.15)
+    )
+    return m.select(
+        F.when(F.coalesce("n_cross", F.lit(0)) <= min_cross_sell, F.col("ndcg3")).otherwise(full).alias("objective")
+    )
+
+
+def random_baseline(df: DataFrame, runs: int = 20, query: Sequence[str] = ("event_id",)) -> DataFrame:
+    """Metrics of seeded random orderings, averaged over ``runs`` draws (one plan for all runs)."""
+    x = df.select(*query, "candidate", "label", "same_as_current", F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run"))
+    x = x.withColumn("h", F.md5(F.concat_ws("|", F.col("run").cast("string"), *[F.col(q).cast("string") for q in query], F.col("candidate").cast("string"))))
+    w = Window.partitionBy("run", *query).orderBy("h", "candidate")
+    ranked = x.withColumn("rank", F.row_number().over(w))
+    per_run = summarize(per_query(ranked, ["run", *query]), ["run"])
+    return per_run.groupBy("metric").agg(F.avg("value").alias("value"), F.max("queries").alias("queries"))

@@ -46,6 +46,35 @@ def ranking_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return rk.sliced_metrics(rk.per_query(_scored(spark, source_dir)))
 
 
+def baseline_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transition ranking against popularity, always-renew and random (mean of 20 seeded runs).
+
+    One row per (scorer, metric) over all scored queries, with the
+    transition scorer's lift over that scorer (its value divided by the
+    scorer's) and the extra hits it brings (value difference x queries).
+    """
+    s = _scored(spark, source_dir)
+    out = None
+    for name, col in (("transitions", "p"), ("popularity", "pop"), ("renewal", "same_as_current")):
+        m = rk.summarize(rk.per_query(rk.with_rank(s.drop("rank"), col))).select(F.lit(name).alias("scorer"), "*")
+        out = m if out is None else out.unionByName(m)
+    out = out.unionByName(rk.random_baseline(s).select(F.lit("random").alias("scorer"), "metric", "value", "queries"))
+    trans = out.filter(F.col("scorer") == "transitions").select("metric", F.col("value").alias("t"))
+    return out.join(F.broadcast(trans), "metric").select(
+        "scorer",
+        "metric",
+        "value",
+        "queries",
+        F.when(F.col("value") > 0, F.col("t") / F.col("value")).alias("transitions_lift"),
+        ((F.col("t") - F.col("value")) * F.col("queries")).alias("transitions_extra_hits"),
+    )
+
+
+def tuning_objective_v11(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The alternative (hit-rate weighted, renewal-penalised) objective of the transition ranking."""
+    return rk.objective_v11(rk.sliced_metrics(rk.per_query(_scored(spark, source_dir))))
+
+
 def auc_by_item(spark: SparkSession, source_dir: str) -> DataFrame:
     """ROC AUC of the transition score per candidate product, plus their mean."""
     per = rk.auc_by_group(_scored(spark, source_dir), "candidate", "p")

@@ -84,3 +84,25 @@ def land(
         rows.append((name, int(m["rows"]), present, int(m["bad"] or 0)))
     schema = "table_name string, rows bigint, columns int, bad_values bigint"
     return spark.createDataFrame(rows, schema)
+
+
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Saved API responses as a typed table; each file is one JSON document, an array of records or one record.
+
+    Records are matched to ``schema`` by field name; a field of the wrong
+    type reads as null instead of failing the job.
+    """
+    raw = spark.read.option("multiLine", True).option("mode", "PERMISSIVE").json(path)
+    typed, _ = _typed(raw, schema)
+    return typed
+
+
+def export_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write ``df`` to ``path`` as parquet or as CSV with a header row, replacing earlier output."""
+    w = df.write.mode("overwrite")
+    if fmt == "csv":
+        w.option("header", True).csv(path)
+    elif fmt == "parquet":
+        w.parquet(path)
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")
