@@ -280,3 +280,21 @@ def random_baseline(df: DataFrame, runs: int = 20, query: Sequence[str] = ("even
     ranked = x.withColumn("rank", F.row_number().over(w))
     per_run = summarize(per_query(ranked, ["run", *query]), ["run"])
     return per_run.groupBy("metric").agg(F.avg("value").alias("value"), F.max("queries").alias("queries"))
+
+
+def ownership_slices(ranked: DataFrame) -> DataFrame:
+    """Metrics per ownership slice of the query's positives: 'owned' (all bought
+    products were held before the anchor), 'unowned' (none were) or 'mixed'.
+
+    Queries without a positive form their own slice 'no_positive' (hit rate and
+    MRR 0, no NDCG).
+    """
+    held_pos = F.sum(F.when((F.col("label") == 1) & (F.col("cand_had") == 1), 1).otherwise(0)).alias("held_pos")
+    pq = per_query(ranked, extra=[held_pos])
+    slice_ = (
+        F.when(F.col("positives") == 0, "no_positive")
+        .when(F.col("held_pos") == F.col("positives"), "owned")
+        .when(F.col("held_pos") == 0, "unowned")
+        .otherwise("mixed")
+    )
+    return summarize(pq.withColumn("slice", slice_), ["slice"])

@@ -70,6 +70,11 @@ def baseline_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def ownership_sliced_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transition-ranking metrics for queries whose purchases were all, some or none previously held."""
+    return rk.ownership_slices(_scored(spark, source_dir))
+
+
 def tuning_objective_v11(spark: SparkSession, source_dir: str) -> DataFrame:
     """The alternative (hit-rate weighted, renewal-penalised) objective of the transition ranking."""
     return rk.objective_v11(rk.sliced_metrics(rk.per_query(_scored(spark, source_dir))))
@@ -359,6 +364,22 @@ def _metric_rows(src: str, slice_expr: str, group: str = "") -> str:
     return "\nUNION ALL ".join(parts)
 
 
+_OWN = _SCORED + """,
+own AS (
+    SELECT q.*, (SELECT count(*) FROM scored s WHERE s.event_id = q.event_id AND s.label = 1 AND s.cand_prior_count > 0) AS held_pos
+    FROM pqm q
+),
+sl AS (
+    SELECT *, CASE WHEN positives = 0 THEN 'no_positive' WHEN held_pos = positives THEN 'owned'
+        WHEN held_pos = 0 THEN 'unowned' ELSE 'mixed' END AS oslice
+    FROM own
+)"""
+
+OWNERSHIP_SLICED_METRICS_SQL = _OWN + "\n" + "\nUNION ALL ".join(
+    f"SELECT oslice AS slice, '{m}' AS metric, avg({m}) AS value, count({m}) AS queries FROM sl GROUP BY oslice"
+    for m in rk.METRICS
+)
+
 RANKING_METRICS_SQL = _SCORED + "\n" + _metric_rows("pqm", "'all'") + "\nUNION ALL " + _metric_rows(
     "pqm", "slice", "GROUP BY slice"
 ) + """
