@@ -13,6 +13,7 @@ from nextoffer.sources.tables import load
 
 
 def client_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reconciled client records with decoded national-id attributes (not merged into a table)."""
     return cl.client_dimension(load(spark, source_dir, "client_master"))
 
 

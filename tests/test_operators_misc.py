@@ -79,3 +79,13 @@ def test_random_baseline_hit_rate_is_near_chance(spark):
     df = spark.createDataFrame(rows, "event_id bigint, candidate int, label int, same_as_current int")
     m = {r["metric"]: r["value"] for r in rk.random_baseline(df, runs=20).collect()}
     assert abs(m["hr1"] - 0.2) < 0.03 and m["hr5"] == 1.0
+
+
+def test_command_line_runs_a_job_and_exports(spark, sf_small):
+    from nextoffer.__main__ import main, resolve
+
+    assert resolve("recommendations.transitions_job").__name__ == "transitions_job"
+    out = tempfile.mkdtemp(prefix="cli-") + "/transitions"
+    main(["recommendations.transitions_job", sf_small, "--out", out, "--format", "csv"])
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns == ["from_item", "to_item", "pairs", "prob"] and back.count() > 0
