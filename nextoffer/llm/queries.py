@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nextoffer.llm.decontaminate import contaminated
 from nextoffer.llm.language import fit_language_model, identify
 from nextoffer.llm.mixing import mix
+from nextoffer.llm.scoring import text_scores
 from nextoffer.llm.simhash import simhash_groups
 from nextoffer.llm.token_files import token_checksums
 from nextoffer.llm.vectors import vector_links
@@ -61,3 +62,10 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Number of near-equal vectors of every embedding, and their group."""
     return vector_links(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under models learnt from nine tenths of them."""
+    docs = documents(spark, folder)
+    scores = text_scores(docs, docs.where(id_remainder(10) != 0))
+    return scores.select("doc_id", (id_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
