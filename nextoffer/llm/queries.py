@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextoffer.llm.automata import without_earlier_passages
 from nextoffer.llm.decontaminate import contaminated
 from nextoffer.llm.language import fit_language_model, identify
 from nextoffer.llm.mixing import mix
 from nextoffer.llm.scoring import text_scores
 from nextoffer.llm.simhash import simhash_groups
+from nextoffer.llm.suffix_sort import without_repeated_strings
 from nextoffer.llm.token_files import token_checksums
 from nextoffer.llm.vectors import vector_links
 
@@ -69,3 +71,15 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     scores = text_scores(docs, docs.where(id_remainder(10) != 0))
     return scores.select("doc_id", (id_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 200-byte strings that occur elsewhere."""
+    cleaned = without_repeated_strings(documents(spark, folder))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 13-word passages of earlier documents."""
+    cleaned = without_earlier_passages(documents(spark, folder))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
