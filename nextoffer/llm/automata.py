@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nextoffer.llm.passages import NOWHERE, covered, repeated_windows, window_runs, word_symbols
 
+GRAM = 5
 WORDS_PER_SHARD = 200_000
 
 
@@ -115,7 +116,7 @@ def without_earlier_passages(docs: DataFrame, window: int = 13) -> DataFrame:
             yield pa.record_batch([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], ["doc_id", "n_words", "n_removed", "kept"])
 
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    repeated = repeated_windows(docs, word_symbols, window, 1, True, compare, WORDS_PER_SHARD)
+    repeated = repeated_windows(docs, word_symbols, window, min(GRAM, window), True, compare, WORDS_PER_SHARD)
     return docs.join(repeated, "doc_id", "left").select("doc_id", "text", "removed").mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, kept string"
     )

@@ -131,7 +131,7 @@ def repeated_windows(
     cut = docs.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
         bodies, "anchor long, content long, windows int, copies long, first_doc long, body binary"
     )
-    shards = shard_count(different.agg(F.sum(F.col("windows") + window)).first()[0], per_shard)
+    shards = shard_count(found.agg(F.sum(F.col("windows") + window)).first()[0], per_shard)
     results = cut.withColumn("shard", shard_of("anchor", shards)).groupBy("shard").applyInArrow(compare, f"content long, runs {RUNS}")
     repeated = found.join(results, "content").withColumn("runs", F.filter("runs", lambda r: r["first"] < F.col("doc_id"))).where(F.size("runs") > 0)
     moved = F.transform("runs", lambda r: F.struct((F.col("start") + r["at"]).alias("at"), r["n"].alias("n")))

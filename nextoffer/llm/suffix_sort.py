@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nextoffer.llm.passages import NOWHERE, byte_symbols, covered, repeated_windows, window_runs
 
-GRAM = 16
+GRAM = 48
 # Three names of a text this long fit into one 64-bit number.
 SORTED_AT_ONCE = 1_500_000
 ANYWHERE = -(1 << 63)
