@@ -114,6 +114,7 @@ def repeated_windows(
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("wanted").is_valid())
             ids, lists = batch.column("doc_id").to_numpy(), batch.column("wanted")
             for symbols in read(batch.column("text")):
                 for k in range(symbols.first, symbols.last):
@@ -127,8 +128,8 @@ def repeated_windows(
                         ["anchor", "content", "windows", "copies", "first_doc", "body"],
                     )
 
-    # Texts come first in the join, so only the lists of wanted stretches are ever small enough to broadcast.
-    cut = docs.join(wanted, "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+    # An outer join here as at the end, where removals are joined: Spark then shuffles the texts once for both.
+    cut = docs.join(wanted, "doc_id", "left").select("doc_id", "text", "wanted").mapInArrow(
         bodies, "anchor long, content long, windows int, copies long, first_doc long, body binary"
     )
     shards = shard_count(found.agg(F.sum(F.col("windows") + window)).first()[0], per_shard)
