@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextoffer.llm.tables import shard_count, shard_of, stored
-from nextoffer.llm.words import RunHash, WordReader, byte_pieces, mixed, window_hashes
+from nextoffer.llm.words import RunHash, WordReader, byte_pieces, mixed
 
 PLACES = np.uint64((1 << 24) - 1)
 NOWHERE = 1 << 62
@@ -46,12 +46,13 @@ def byte_symbols(texts: pa.Array) -> Iterator[Symbols]:
         yield Symbols(first, last, codes[data], offsets)
 
 
-def stretches(symbols: Symbols, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of windows and anchor of every run of windows that share one anchor."""
-    codes = symbols.codes
-    if len(codes) < window:
+def stretches(symbols: Symbols, grams: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of windows and anchor of every run of windows that share one anchor.
+
+    ``grams`` are the hashes of all runs of ``gram`` symbols.
+    """
+    if len(symbols.codes) < window:
         return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
-    grams = window_hashes(codes, gram)
     least = (grams & ~PLACES) | (np.arange(len(grams), dtype=np.uint64) & PLACES)
     span, reach = window - gram + 1, 1
     while 2 * reach <= span:
@@ -60,13 +61,17 @@ def stretches(symbols: Symbols, window: int, gram: int) -> tuple[np.ndarray, np.
     if reach < span:
         least = np.minimum(least[: reach - span], least[span - reach :])
     starts = np.arange(len(least))
-    text = np.searchsorted(symbols.bounds, starts, "right")
-    whole = starts + window <= symbols.bounds[np.minimum(text, len(symbols.bounds) - 1)]
-    place = starts + ((least - starts.astype(np.uint64)) & PLACES).astype(np.int64)
-    new = np.concatenate([[True], (place[1:] != place[:-1]) | (text[1:] != text[:-1])]) & whole
-    begin = np.flatnonzero(new)
-    run = np.cumsum(new)[whole]
-    return begin, np.bincount(run, minlength=len(begin) + 1)[1:], grams[place[begin]]
+    place = starts + ((least - starts.astype(np.uint64)) & PLACES).astype(np.int32)
+    # A new stretch starts where the anchor's place changes and where a text starts; windows across a text's end are dropped.
+    new = np.ones(len(place) + 1, bool)
+    np.not_equal(place[1:], place[:-1], out=new[1:-1])
+    cuts = np.concatenate([symbols.bounds[:-1], np.maximum(symbols.bounds[:-1], symbols.bounds[1:] - window + 1)])
+    new[cuts[cuts < len(new)]] = True
+    edges = np.flatnonzero(new)
+    begin, windows = edges[:-1], np.diff(edges)
+    end = symbols.bounds[np.searchsorted(symbols.bounds, begin, "right")]
+    whole = begin + window <= end
+    return begin[whole], windows[whole], grams[place[begin[whole]]]
 
 
 def stretch_table(docs: DataFrame, read: Callable, window: int, gram: int) -> DataFrame:
@@ -76,8 +81,9 @@ def stretch_table(docs: DataFrame, read: Callable, window: int, gram: int) -> Da
         for batch in batches:
             ids = batch.column("doc_id").fill_null(-1).to_numpy()
             for symbols in read(batch.column("text")):
-                begin, windows, anchors = stretches(symbols, window, gram)
-                content = run_hash.slices(run_hash.sums(symbols.codes), begin, begin + windows + window - 1)
+                sums = run_hash.sums(symbols.codes)
+                begin, windows, anchors = stretches(symbols, run_hash.neighbours(sums, gram), window, gram)
+                content = run_hash.slices(sums, begin, begin + windows + window - 1)
                 text = np.searchsorted(symbols.bounds, begin, "right") - 1
                 columns = [ids[symbols.first + text], (begin - symbols.bounds[text]).astype(np.int32), windows.astype(np.int32), anchors.view(np.int64), content.view(np.int64)]
                 yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "start", "windows", "anchor", "content"])

@@ -63,7 +63,8 @@ class SequenceWriter:
         self.waiting.append(ids)
         self.count += len(ids)
         if self.count >= self.length * ROWS_PER_BATCH:
-            self.flush(self.count // self.length)
+            # Only full batches, so that a sequence's batch follows from its number.
+            self.flush(self.count // (self.length * ROWS_PER_BATCH) * ROWS_PER_BATCH)
 
     def flush(self, rows: int, padding: int = 0) -> None:
         ids = np.concatenate(self.waiting) if self.waiting else np.empty(0, np.uint32)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18  # small enough for a processor's cache
 BASE = 0x9E3779B97F4A7C15
 U64 = np.uint64
 
@@ -42,6 +42,11 @@ class RunHash:
     def slices(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((sums[ends] - sums[starts]) * self.down[starts])
 
+    def neighbours(self, sums: np.ndarray, length: int) -> np.ndarray:
+        """Hash of every run of ``length`` neighbouring symbols."""
+        n = max(0, len(sums) - length)
+        return mixed((sums[length:] - sums[:n]) * self.down[:n])
+
 
 @dataclass
 class Piece:
@@ -61,9 +66,10 @@ class Piece:
 
 
 class WordReader:
-    """Cuts texts into words at ASCII white space, about a megabyte at a time."""
+    """Cuts texts into words at ASCII white space, some ``piece_bytes`` at a time."""
 
-    def __init__(self, lower: bool) -> None:
+    def __init__(self, lower: bool, piece_bytes: int = PIECE_BYTES) -> None:
+        self.piece_bytes = piece_bytes
         self.space = np.zeros(256, bool)
         self.space[list(SPACES)] = True
         fold = np.arange(256)
@@ -74,7 +80,7 @@ class WordReader:
         self.run_hash = RunHash()
 
     def pieces(self, texts: pa.Array) -> Iterator[Piece]:
-        for first, last, data, offsets in byte_pieces(texts):
+        for first, last, data, offsets in byte_pieces(texts, self.piece_bytes):
             letter = np.concatenate([[False], ~self.space[data], [False]])
             starts = letter[1:-1] & ~letter[:-2]
             ends = letter[1:-1] & ~letter[2:]
@@ -86,8 +92,8 @@ class WordReader:
             yield Piece(first, last, data, starts, ends, np.searchsorted(starts, offsets), self.run_hash.slices(sums, starts, ends))
 
 
-def byte_pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of whole texts near ``PIECE_BYTES`` long: first, last, bytes, text offsets. Nulls are empty."""
+def byte_pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of whole texts near ``piece_bytes`` long: first, last, bytes, text offsets. Nulls are empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -97,7 +103,7 @@ def byte_pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + piece_bytes, "right")) - 1)
         yield first, last, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
