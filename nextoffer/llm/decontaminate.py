@@ -42,7 +42,7 @@ class BenchmarkIndex:
         self.full = math.log(1 + len(self.items)) or 1.0
         self.weights = {s: math.log(1 + len(self.items) / n) for s, n in found_in.items()}
         self.lengths = np.array([len(words) for _, words in self.items])
-        own = [self.window_prints(self.shingles(words), len(words))[0] for _, words in self.items]
+        own = [self.window_prints(self.bit_sums(self.shingles(words)), len(words))[0] for _, words in self.items]
         self.prints = np.array(own, np.uint64)
         self.index = []
         for block in range(BLOCKS):
@@ -54,14 +54,18 @@ class BenchmarkIndex:
         """Runs of ``k`` words; a shorter text is one shingle."""
         return [b" ".join(words[i : i + self.k]) for i in range(max(1, len(words) - self.k + 1))]
 
-    def window_prints(self, shingles: list[bytes], n: int) -> np.ndarray:
-        """SimHash of every window of ``n`` words: each bit is the side with more weight."""
+    def bit_sums(self, shingles: list[bytes]) -> np.ndarray:
+        """Running sums of the shingles' weights, per bit: positive where it is set."""
         hashes = np.array([xxhash.xxh64_intdigest(s) for s in shingles], np.uint64)
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
         weights = np.array([[self.weights.get(s, self.full)] for s in shingles])
-        sums = np.concatenate([np.zeros((1, 64)), np.cumsum((2.0 * bits - 1) * weights, axis=0)])
+        return np.concatenate([np.zeros((1, 64)), np.cumsum((2.0 * bits - 1) * weights, axis=0)])
+
+    def window_prints(self, sums: np.ndarray, n: int, starts: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """SimHash of windows of ``n`` words: each bit is the side with more weight."""
         width = max(1, n - self.k + 1)
-        return np.packbits(sums[width:] - sums[:-width] > 1e-9, axis=1, bitorder="little").view(np.uint64).ravel()
+        ahead = sums[width:][starts] - sums[:-width][starts]
+        return np.packbits(ahead > 1e-9, axis=1, bitorder="little").view(np.uint64).ravel()
 
     @staticmethod
     def block(prints: np.ndarray, block: int) -> np.ndarray:
@@ -98,13 +102,13 @@ class BenchmarkIndex:
         shingles = self.shingles(words)
         known = np.zeros(len(shingles) + 1, np.int64)
         known[hits[hits < len(shingles)] + 1] = 1
-        known = np.cumsum(known)
+        known, sums = np.cumsum(known), self.bit_sums(shingles)
         for n in np.unique(np.minimum(self.lengths, len(words))):
             width = max(1, n - self.k + 1)
             starts = np.flatnonzero(known[width:] - known[:-width] >= threshold * width)
             if not len(starts):
                 continue
-            for window, item in self.within_radius(self.window_prints(shingles, n)[starts]):
+            for window, item in self.within_radius(self.window_prints(sums, n, starts)):
                 item_id, start = self.items[item][0], int(starts[window])
                 if min(self.lengths[item], len(words)) == n:
                     likeness = self.similarity(Counter(shingles[start : start + width]), self.bags[item])

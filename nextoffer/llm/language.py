@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from nextoffer.llm.tables import shard_count
 
 BUCKETS = 1 << 16
 ORDERS = 3
-PIECE_CHARS = 1 << 20
+PIECE_CHARS = 1 << 18
 SHARDS = 8
 FACTORS = np.array([2654435761, 2246822519, 3266489917], np.uint32)
 UNKNOWN = "und"
@@ -29,17 +30,18 @@ class CharacterGrams:
     """
 
     def __init__(self) -> None:
-        every = [chr(c) for c in range(sys.maxunicode + 1)]
-        self.code = np.fromiter((ord(c.lower()[0]) if c.isalpha() else 0 for c in every), np.uint32, len(every))
+        every = map(chr, range(sys.maxunicode + 1))
+        self.code = np.fromiter((ord(c.lower()[0]) if c.isalpha() else 0 for c in every), np.uint32)
 
-    def pieces(self, texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    def pieces(self, column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
         """Groups of texts: first, last, buckets (orders x places), places where texts start, letters before each."""
-        first, size = 0, 0
-        for k, text in enumerate(texts):
-            size += len(text or "")
-            if size >= PIECE_CHARS or k == len(texts) - 1:
-                yield first, k + 1, *self.grams([t or "" for t in texts[first : k + 1]])
-                first, size = k + 1, 0
+        sizes = np.cumsum(pc.fill_null(pc.utf8_length(column), 0).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < len(column):
+            before = sizes[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(sizes, before + PIECE_CHARS, "right")))
+            yield first, last, *self.grams([t or "" for t in column.slice(first, last - first).to_pylist()])
+            first = last
 
     def grams(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         gap = "\0" * ORDERS
@@ -73,7 +75,7 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, found, texts = CharacterGrams(), np.zeros(BUCKETS, np.int64), 0
         for batch in batches:
-            for first, last, buckets, starts, _ in grams.pieces(batch.column("text").to_pylist()):
+            for first, last, buckets, starts, _ in grams.pieces(batch.column("text")):
                 texts += last - first
                 for a, b in zip(starts[:-1], starts[1:], strict=True):
                     seen = np.zeros(BUCKETS, bool)
@@ -215,7 +217,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_
         for batch in batches:
             texts = batch.column("document").field("text") if carried else batch.column("text")
             best, chance = np.full(batch.num_rows, len(languages)), np.zeros(batch.num_rows)
-            for first, last, buckets, starts, letters in grams.pieces(texts.to_pylist()) if languages else ():
+            for first, last, buckets, starts, letters in grams.pieces(texts) if languages else ():
                 sums = sum(np.add.reduceat(weights.take(row, axis=0), starts[:-1], axis=0) for row in buckets)
                 terms = np.add.reduceat((buckets[0] > 0).astype(np.int64), starts[:-1]) * ORDERS
                 scaled = sums / np.maximum(1, terms)[:, None] / temperature

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from nextoffer.llm.tables import scratch_folder, stored
 
 ROWS_PER_BATCH = 256
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 
 
 class WordEncoder:
@@ -31,18 +31,19 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [text.split() for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
+        new = list(set().union(*split).difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = list({word for words in split for word in words})
+            new = list(set().union(*split))
         for k in range(0, len(new), 50_000):
             part = new[k : k + 50_000]
             for word, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(encoding.ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32) for words in split]
+                self.known[word] = np.array(encoding.ids, self.kind).tobytes()
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.kind) for words in split]
 
 
 class SequenceWriter:
@@ -50,12 +51,12 @@ class SequenceWriter:
 
     The file is an Arrow IPC file: record batches of fixed-size lists and a
     footer with their places. Mapped into memory, sequence k is a slice of the
-    file, without copying. Only the last row is padded; its mask is false there.
+    file, without copying. Ids take two bytes if the vocabulary allows it. Only the last row is padded; its mask is false there.
     """
 
-    def __init__(self, sink, length: int, end_id: int) -> None:
-        self.length, self.end_id = length, end_id
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.bool_(), length))])
+    def __init__(self, sink, length: int, end_id: int, kind: type = np.uint32) -> None:
+        self.length, self.end_id, self.kind = length, end_id, kind
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))])
         self.writer = pa.ipc.new_file(sink, self.schema)
         self.waiting, self.count = [], 0
 
@@ -67,11 +68,11 @@ class SequenceWriter:
             self.flush(self.count // (self.length * ROWS_PER_BATCH) * ROWS_PER_BATCH)
 
     def flush(self, rows: int, padding: int = 0) -> None:
-        ids = np.concatenate(self.waiting) if self.waiting else np.empty(0, np.uint32)
+        ids = np.concatenate(self.waiting) if self.waiting else np.empty(0, self.kind)
         used, rest = ids[: rows * self.length - padding], ids[rows * self.length - padding :]
         mask = np.ones(rows * self.length, bool)
         if padding:
-            used = np.concatenate([used, np.full(padding, self.end_id, np.uint32)])
+            used = np.concatenate([used, np.full(padding, self.end_id, self.kind)])
             mask[-padding:] = False
         for k in range(0, len(used), self.length * ROWS_PER_BATCH):
             part = slice(k, k + self.length * ROWS_PER_BATCH)
@@ -132,14 +133,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, length:
                 store, path = fs.FileSystem.from_uri(uri)
                 store.create_dir(path.rsplit("/", 1)[0], recursive=True)
                 sink = store.open_output_stream(path)
-                writer = SequenceWriter(sink, length, end_id)
+                writer = SequenceWriter(sink, length, end_id, encoder.kind)
             for k in range(0, batch.num_rows, 500):
                 part = batch.slice(k, 500)
                 encoded = encoder.encode([text or "" for text in part.column("text").to_pylist()])
                 counts = [len(ids) + 1 for ids in encoded]
                 for ids in encoded:
                     writer.add(ids)
-                    writer.add(np.array([end_id], np.uint32))
+                    writer.add(np.array([end_id], encoder.kind))
                 offsets = at + np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
                 at = int(offsets[-1])
                 yield pa.record_batch(
