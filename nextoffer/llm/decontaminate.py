@@ -44,6 +44,7 @@ class BenchmarkIndex:
         self.lengths = np.array([len(words) for _, words in self.items])
         own = [self.window_prints(self.bit_sums(self.shingles(words)), len(words))[0] for _, words in self.items]
         self.prints = np.array(own, np.uint64)
+        self.probes = flips(PROBED_FLIPS)
         self.index = []
         for block in range(BLOCKS):
             keys = self.block(self.prints, block)[:, None] ^ flips(STORED_FLIPS)
@@ -74,16 +75,16 @@ class BenchmarkIndex:
     def within_radius(self, prints: np.ndarray) -> np.ndarray:
         """Pairs (window, item) that differ in at most ``RADIUS`` bits: none is missed."""
         pairs = [np.empty((0, 2), np.int64)]
-        masks = flips(PROBED_FLIPS)
         for block, (keys, owners) in enumerate(self.index):
-            probes = (self.block(prints, block)[:, None] ^ masks).ravel()
+            probes = (self.block(prints, block)[:, None] ^ self.probes).ravel()
             low = np.searchsorted(keys, probes)
             count = np.searchsorted(keys, probes, "right") - low
-            window = np.repeat(np.arange(len(probes)) // len(masks), count)
+            window = np.repeat(np.arange(len(probes)) // len(self.probes), count)
             at = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
             near = np.bitwise_count(prints[window] ^ self.prints[owners[at]]) <= RADIUS
             pairs.append(np.stack([window[near], owners[at][near]], 1))
-        return np.unique(np.concatenate(pairs), axis=0)
+        every = max(1, len(self.items))
+        return np.stack(np.divmod(np.unique(np.concatenate(pairs) @ np.array([every, 1])), every), 1)
 
     def similarity(self, one: Counter, other: Counter) -> float:
         """Weighted Jaccard similarity of two shingle bags."""
@@ -103,17 +104,22 @@ class BenchmarkIndex:
         known = np.zeros(len(shingles) + 1, np.int64)
         known[hits[hits < len(shingles)] + 1] = 1
         known, sums = np.cumsum(known), self.bit_sums(shingles)
+        found = []
         for n in np.unique(np.minimum(self.lengths, len(words))):
             width = max(1, n - self.k + 1)
             starts = np.flatnonzero(known[width:] - known[:-width] >= threshold * width)
-            if not len(starts):
-                continue
-            for window, item in self.within_radius(self.window_prints(sums, n, starts)):
-                item_id, start = self.items[item][0], int(starts[window])
-                if min(self.lengths[item], len(words)) == n:
-                    likeness = self.similarity(Counter(shingles[start : start + width]), self.bags[item])
-                    if likeness >= threshold and (likeness, -start) > (best.get(item_id, (0.0, 0, 0))[0], -best.get(item_id, (0.0, 0, 0))[1]):
-                        best[item_id] = (likeness, start, int(n))
+            if len(starts):
+                found.append((starts, np.full(len(starts), n), self.window_prints(sums, n, starts)))
+        if not found:
+            return best
+        starts, sizes, prints = (np.concatenate(x) for x in zip(*found, strict=True))
+        pairs = self.within_radius(prints)
+        pairs = pairs[np.minimum(self.lengths[pairs[:, 1]], len(words)) == sizes[pairs[:, 0]]]
+        for window, item in pairs:
+            item_id, start, n = self.items[item][0], int(starts[window]), int(sizes[window])
+            likeness = self.similarity(Counter(shingles[start : start + max(1, n - self.k + 1)]), self.bags[item])
+            if likeness >= threshold and likeness > best.get(item_id, (0.0, 0, 0))[0]:
+                best[item_id] = (likeness, start, n)
         return best
 
     def known_runs(self, reader: WordReader) -> dict[int, np.ndarray]:
