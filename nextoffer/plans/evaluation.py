@@ -105,13 +105,17 @@ def rank_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prediction_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Top-one picks against actual purchases per product."""
-    s = _scored(spark, source_dir)
-    g = s.groupBy(F.col("candidate").alias("item")).agg(
-        F.count_if(F.col("rank") == 1).alias("picked"),
-        F.count_if(F.col("label") == 1).alias("actual"),
-        F.count_if((F.col("rank") == 1) & (F.col("label") == 1)).alias("hits"),
+    """Top-one picks against actual purchases per product.
+
+    Queries are counted, not rows: an offer with two policyholders has two
+    rows per product in one query.
+    """
+    per_query = _scored(spark, source_dir).groupBy(F.col("candidate").alias("item"), "event_id").agg(
+        F.max((F.col("rank") == 1).cast("int")).alias("picked"),
+        F.max((F.col("label") == 1).cast("int")).alias("actual"),
+        F.max(((F.col("rank") == 1) & (F.col("label") == 1)).cast("int")).alias("hit"),
     )
+    g = per_query.groupBy("item").agg(F.sum("picked").alias("picked"), F.sum("actual").alias("actual"), F.sum("hit").alias("hits"))
     return g.select(
         "item", "picked", "actual", "hits",
         (F.col("actual") - F.col("hits")).alias("missed"),
@@ -410,11 +414,13 @@ SELECT CAST(best_rank AS INTEGER) AS best_rank, queries,
     sum(queries) OVER (ORDER BY best_rank) / (SELECT sum(queries) FROM h) AS cum_hit_rate FROM h"""
 
 PREDICTION_MIX_SQL = _SCORED + """
-SELECT candidate AS item, count(*) FILTER (WHERE rank = 1) AS picked, count(*) FILTER (WHERE label = 1) AS actual,
-    count(*) FILTER (WHERE rank = 1 AND label = 1) AS hits,
-    count(*) FILTER (WHERE label = 1) - count(*) FILTER (WHERE rank = 1 AND label = 1) AS missed,
-    count(*) FILTER (WHERE rank = 1) - count(*) FILTER (WHERE rank = 1 AND label = 1) AS over_picked
-FROM scored GROUP BY candidate"""
+SELECT item, picked, actual, hits, actual - hits AS missed, picked - hits AS over_picked
+FROM (
+    SELECT candidate AS item, count(DISTINCT event_id) FILTER (WHERE rank = 1) AS picked,
+        count(DISTINCT event_id) FILTER (WHERE label = 1) AS actual,
+        count(DISTINCT event_id) FILTER (WHERE rank = 1 AND label = 1) AS hits
+    FROM scored GROUP BY candidate
+)"""
 
 
 def _feature_audit_sql() -> str:

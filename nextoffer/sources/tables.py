@@ -37,6 +37,16 @@ def _typed(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, Column]:
     return df.select(*cols), bad_expr
 
 
+def schema_misfits(df: DataFrame, schema: T.StructType) -> dict[str, int | None]:
+    """Declared columns that ``df`` lacks (None) or that hold values unfit for their type (how many)."""
+    present = {f.name: f.dataType for f in df.schema.fields}
+    other = [f for f in schema.fields if f.name in present and present[f.name] != f.dataType]
+    counts = df.agg(
+        *[F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()).alias(f.name) for f in other]
+    ).first().asDict() if other else {}
+    return {f.name: None for f in schema.fields if f.name not in present} | {c: n for c, n in counts.items() if n}
+
+
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"
 ) -> DataFrame:
