@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,33 +18,39 @@ from tokenizers import Tokenizer
 from nextoffer.llm.tables import scratch_folder, stored
 
 ROWS_PER_BATCH = 256
-CACHED_WORDS = 150_000
+WORDS_AT_ONCE = 5_000
+TEXT_BYTES = 1 << 24  # text that is encoded together
 
 
 class WordEncoder:
-    """Encodes texts word by word, each different word once.
+    """Encodes many texts at once, each different word once.
 
     The tokenizer drops white space and never merges across it, so the ids of
-    a text are those of its words in turn. The memory of known words is
-    emptied when it reaches ``CACHED_WORDS``.
+    a text are those of its words in turn.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set().union(*split))
-        for k in range(0, len(new), 50_000):
-            part = new[k : k + 50_000]
-            for word, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(encoding.ids, self.kind).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.kind) for words in split]
+    def word_ids(self, words: pa.Array) -> pa.ListArray:
+        """Ids of every word; words go through the tokenizer in long lists, which costs far less than one by one."""
+        ids, counts = [np.empty(0, self.kind)], [np.zeros(1, np.int64)]
+        for k in range(0, len(words), WORDS_AT_ONCE):
+            part = words.slice(k, WORDS_AT_ONCE).to_pylist()
+            encoding = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, self.kind))
+            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)))
+        offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in turn, and the place where each text's ids start (and the last one's end)."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        found = self.word_ids(words.dictionary).take(words.indices)
+        return found.flatten().to_numpy(), found.offsets.to_numpy()[split.offsets.to_numpy()]
 
 
 class SequenceWriter:
@@ -134,14 +141,18 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, length:
                 store.create_dir(path.rsplit("/", 1)[0], recursive=True)
                 sink = store.open_output_stream(path)
                 writer = SequenceWriter(sink, length, end_id, encoder.kind)
-            for k in range(0, batch.num_rows, 500):
-                part = batch.slice(k, 500)
-                encoded = encoder.encode([text or "" for text in part.column("text").to_pylist()])
-                counts = [len(ids) + 1 for ids in encoded]
-                for ids in encoded:
-                    writer.add(ids)
-                    writer.add(np.array([end_id], encoder.kind))
-                offsets = at + np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
+            texts = pc.fill_null(batch.column("text"), "")
+            sizes = np.cumsum(pc.binary_length(texts).to_numpy())
+            first = 0
+            while first < len(texts):
+                before = sizes[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(sizes, before + TEXT_BYTES, "right")))
+                part, (ids, bounds) = batch.slice(first, last - first), encoder.encode(texts.slice(first, last - first))
+                first = last
+                # An end closes every text.
+                counts = np.diff(bounds) + 1
+                writer.add(np.insert(ids, bounds[1:], end_id))
+                offsets = at + np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
                 at = int(offsets[-1])
                 yield pa.record_batch(
                     [part.column("doc_id"), pa.array([uri] * len(counts), pa.string()), pa.array(offsets[:-1]), pa.array(counts, pa.int64())],
