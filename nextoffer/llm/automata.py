@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextoffer.llm.passages import NOWHERE, covered, repeated_windows, window_runs, word_symbols
+from nextoffer.llm.tables import map_texts
 
 GRAM = 5
 WORDS_PER_SHARD = 200_000
@@ -117,6 +118,6 @@ def without_earlier_passages(docs: DataFrame, window: int = 13) -> DataFrame:
 
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     repeated = repeated_windows(docs, word_symbols, window, min(GRAM, window), True, compare, WORDS_PER_SHARD)
-    return docs.join(repeated, "doc_id", "left").select("doc_id", "text", "removed").mapInArrow(
-        remove, "doc_id long, n_words long, n_removed long, kept string"
+    return docs.join(repeated, "doc_id", "left").select("doc_id", "text", "removed").transform(
+        map_texts, remove, "doc_id long, n_words long, n_removed long, kept string"
     )

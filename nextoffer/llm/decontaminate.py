@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextoffer.llm.tables import shard_count
+from nextoffer.llm.tables import map_texts, shard_count
 from nextoffer.llm.words import WordReader, window_hashes
 
 BLOCKS, BLOCK_BITS = 4, 16
@@ -182,4 +182,4 @@ def against_block(docs: DataFrame, items: list[tuple[int, str]], shingle_words:
             types = [pa.int64()] * 4 + [pa.float64()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "item_id", "start_word", "n_words", "similarity"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(search, RESULT)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).transform(map_texts, search, RESULT)

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextoffer.llm.tables import shard_count
+from nextoffer.llm.tables import map_texts, shard_count
 
 BUCKETS = 1 << 16
 ORDERS = 3
@@ -85,7 +85,7 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
         some = np.flatnonzero(found)
         yield pa.record_batch([pa.array(some), pa.array(found[some])], ["bucket", "n"])
 
-    rows = docs.where("text is not null").select(F.col("text").cast("string")).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
+    rows = docs.where("text is not null").select(F.col("text").cast("string")).transform(map_texts, count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
     frequency = np.zeros(BUCKETS, np.int64)
     frequency[[r.bucket for r in rows]] = [r.n for r in rows]
     return frequency, int(frequency[0])
@@ -152,7 +152,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 8000, passes: int
                     ["shard", "lang", "found", "vals"],
                 )
 
-    sample = sample.mapInArrow(compact, "shard int, lang string, found binary, vals binary")
+    sample = sample.transform(map_texts, compact, "shard int, lang string, found binary, vals binary")
 
     def unpack(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray, int]]:
         columns = (table.column(c).to_pylist() for c in ("found", "vals", "lang"))
@@ -176,7 +176,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 8000, passes: int
             examples = unpack(pa.Table.from_batches([batch]))
             yield pa.record_batch([pa.array([(v @ weights[f]).tolist() for f, v, _ in examples], pa.list_(pa.float64())), pa.array([y for _, _, y in examples], pa.int32())], ["scores", "label"])
 
-    aside = sample.where(F.col("shard") == SHARDS).mapInArrow(score, "scores array<double>, label int").collect()
+    aside = sample.where(F.col("shard") == SHARDS).transform(map_texts, score, "scores array<double>, label int").collect()
     temperature = best_temperature(np.array([r.scores for r in aside]), np.array([r.label for r in aside])) if aside else 1.0
     return LanguageModel(languages, (weights * idf[:, None]).astype(np.float32), temperature)
 
@@ -228,4 +228,4 @@ def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_
             columns = [batch.column("document"), pa.array(names[best], pa.string()), pa.array(chance)]
             yield pa.record_batch(columns, ["document", "lang_pred", "score"])
 
-    return rows.mapInArrow(predict, rows.select("document").schema.add("lang_pred", "string").add("score", "double"))
+    return rows.transform(map_texts, predict, rows.select("document").schema.add("lang_pred", "string").add("score", "double"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextoffer.llm.tables import shard_count, shard_of, stored
+from nextoffer.llm.tables import map_texts, shard_count, shard_of, stored
 from nextoffer.llm.words import RunHash, WordReader, byte_pieces, mixed
 
 PLACES = np.uint64((1 << 24) - 1)
@@ -88,7 +88,7 @@ def stretch_table(docs: DataFrame, read: Callable, window: int, gram: int) -> Da
                 columns = [ids[symbols.first + text], (begin - symbols.bounds[text]).astype(np.int32), windows.astype(np.int32), anchors.view(np.int64), content.view(np.int64)]
                 yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "start", "windows", "anchor", "content"])
 
-    return docs.mapInArrow(cut, "doc_id long, start int, windows int, anchor long, content long")
+    return docs.transform(map_texts, cut, "doc_id long, start int, windows int, anchor long, content long")
 
 
 def repeated_windows(
@@ -135,8 +135,8 @@ def repeated_windows(
                     )
 
     # An outer join here as at the end, where removals are joined: Spark then shuffles the texts once for both.
-    cut = docs.join(wanted, "doc_id", "left").select("doc_id", "text", "wanted").mapInArrow(
-        bodies, "anchor long, content long, windows int, copies long, first_doc long, body binary"
+    cut = docs.join(wanted, "doc_id", "left").select("doc_id", "text", "wanted").transform(
+        map_texts, bodies, "anchor long, content long, windows int, copies long, first_doc long, body binary"
     )
     shards = shard_count(found.agg(F.sum(F.col("windows") + window)).first()[0], per_shard)
     results = cut.withColumn("shard", shard_of("anchor", shards)).groupBy("shard").applyInArrow(compare, f"content long, runs {RUNS}")

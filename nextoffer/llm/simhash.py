@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextoffer.llm.tables import connected_components, shard_count, stored
+from nextoffer.llm.tables import connected_components, map_texts, shard_count, stored
 
 SUBTREE = 2048  # fingerprints below a trie node that one task takes whole
 STEP = 4  # levels that a larger node is opened at a time
@@ -37,7 +37,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             prints = [fingerprint(text.as_py(), shingle_words) for text in batch.column("text")]
             yield pa.record_batch([batch.column("doc_id"), pa.array(prints, pa.int64())], ["doc_id", "print"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(of_batches, "doc_id long, print long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).transform(map_texts, of_batches, "doc_id long, print long")
 
 
 def node(depth: int, column: str = "print"):

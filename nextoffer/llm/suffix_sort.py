@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextoffer.llm.passages import NOWHERE, byte_symbols, covered, repeated_windows, window_runs
+from nextoffer.llm.tables import map_texts
 
 GRAM = 48
 # Three names of a text this long fit into one 64-bit number.
@@ -115,6 +116,6 @@ def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
 
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     repeated = repeated_windows(docs, byte_symbols, length, min(GRAM, length), False, compare, SORTED_AT_ONCE)
-    return docs.join(repeated, "doc_id", "left").select("doc_id", "text", "removed").mapInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return docs.join(repeated, "doc_id", "left").select("doc_id", "text", "removed").transform(
+        map_texts, remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

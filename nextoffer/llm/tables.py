@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,18 @@ from nextoffer.plans.base import shared_dir
 
 # The characters that separate words: ASCII white space. bytes.split() cuts at the same six.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_texts(rows: DataFrame, function: Callable, schema, batch_bytes: int = 8 << 20) -> DataFrame:
+    """``mapInArrow`` for rows with texts, whose batches are bounded in bytes and not only in rows.
+
+    The bound is a setting of the session; one that the session already has is kept.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, str(batch_bytes))
+    return rows.mapInArrow(function, schema)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

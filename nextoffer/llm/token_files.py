@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from nextoffer.llm.tables import scratch_folder, stored
+from nextoffer.llm.tables import map_texts, scratch_folder, stored
 
 ROWS_PER_BATCH = 256
 WORDS_AT_ONCE = 5_000
@@ -163,7 +163,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, length:
             sink.close()
 
     ordered = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    index = stored(ordered.mapInArrow(write, "doc_id long, file string, offset long, n_tokens long"), "token-index")
+    index = stored(ordered.transform(map_texts, write, "doc_id long, file string, offset long, n_tokens long"), "token-index")
     files = index.groupBy("file").agg(F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id")).alias("first"), F.sum("n_tokens").alias("file_tokens"))
     # One row per file: few enough for one ordered sum.
     before = Window.orderBy("first", "file_tokens", "file").rowsBetween(Window.unboundedPreceding, -1)
