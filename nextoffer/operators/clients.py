@@ -250,7 +250,7 @@ def product_names(offers: DataFrame, catalogue: DataFrame) -> DataFrame:
     names = catalogue.filter((F.col("is_policy") == "D") & F.col("description").isNotNull()).select(
         "product_type", F.col("description").alias("name")
     )
-    return counts.join(F.broadcast(names), "product_type", "left").select(
+    return counts.join(names, "product_type", "left").select(
         "product_type",
         F.coalesce(F.col("name"), F.col("product_type").cast("string")).alias("name"),
         "offers",

@@ -8,7 +8,6 @@ every executor can reach them. The library never invents that folder.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -74,13 +73,12 @@ PURCHASE_SOURCES = ("offers", "offer_parties", "party_roles")
 
 
 def _source_stamp(spark: SparkSession, source_dir: str) -> str:
-    """Path, sizes and modification times of the purchase sources."""
-    parts = [os.path.abspath(source_dir), str(PURCHASES_VERSION)]
-    for name in PURCHASE_SOURCES:
-        fs, p = _hadoop_path(spark, f"{source_dir.rstrip('/')}/{name}.parquet")
-        st = fs.getContentSummary(p)
-        parts.append(f"{name}:{st.getLength()}:{fs.getFileStatus(p).getModificationTime()}")
-    return hashlib.md5("|".join(parts).encode()).hexdigest()[:16]
+    """Key of the purchase sources: every file's full address, size and modification time."""
+    folder = source_dir.rstrip("/")
+    files = spark.read.format("binaryFile").load([f"{folder}/{name}.parquet" for name in PURCHASE_SOURCES])
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count(F.lit(1)), F.sum(one)).first()
+    return hashlib.md5(f"{PURCHASES_VERSION}|{count}|{total}".encode()).hexdigest()[:16]
 
 
 def materialized(spark: SparkSession, name: str, stamp: str, build) -> DataFrame:
@@ -107,7 +105,7 @@ def purchases(spark: SparkSession, source_dir: str) -> DataFrame:
     and read back afterwards: jobs that act on it several times (vocabulary,
     counts, model fits) reuse one copy, and its lineage is cut, so a lost
     executor never replays the three-table join. A change of the source
-    files (size or modification time) or of the cleaning rules gives a new copy.
+    files (names, sizes or modification times) or of the cleaning rules gives a new copy.
     """
     return materialized(
         spark,
@@ -183,6 +181,12 @@ ordered AS (
 vocab AS (SELECT DISTINCT item FROM purchases)"""
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path, the same from every working directory."""
+    fs, p = _hadoop_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
