@@ -193,6 +193,14 @@ def test_text_scores(spark, odd_docs, texts):
         assert math.isfinite(score) and score < 0
 
 
+def test_text_scores_learn_rare_contexts(spark):
+    """In a long training text, a word seen once is still predicted by its own contexts."""
+    docs = spark.createDataFrame([(0, "alpha " * 100_000), (1, "zyxwvutsrq")], "doc_id long, text string")
+    tokens = 100_003
+    chances = [0.5] * 11 + [(tokens - 1) / (tokens + 2), 3 / (tokens + 2), 1 / 11]
+    assert by_id(text_scores(docs, docs), "score")[1][0] == pytest.approx(sum(map(math.log10, chances)))
+
+
 def test_urls(spark):
     rules = [("allow", "org", "/"), ("block", "bad.org", "/x"), ("block", "com", "/de/")]
     urls = ["http://a.BAD.org/x1?q", "https://good.org", "no scheme", None, "ftp://shop.com/de/#t", "http://alias.net/p", "http://far.net", "https://fine.org/x", "http://lone.net/x"]
