@@ -5,6 +5,10 @@ the short run inside it with the smallest hash, the leftmost if several tie.
 Equal windows have equal anchors at equal places, so all copies of a window are found
 among the stretches that share its anchor. Stretches with an anchor that
 occurs once hold nothing that is repeated and go no further.
+
+An anchor can stand in a line that very many texts share. Its stretches are too
+many for one task, so their windows are dealt out one by one, by a hash of the
+whole window.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +27,7 @@ from nextoffer.llm.words import RunHash, WordReader, byte_pieces, mixed
 
 PLACES = np.uint64((1 << 24) - 1)
 NOWHERE = 1 << 62
+ANYWHERE = -(1 << 63)
 RUNS = "array<struct<at: int, n: int, first: long>>"
 
 
@@ -108,14 +114,16 @@ def repeated_windows(
     first_doc, body``) and returns ``content`` and ``runs`` made by
     ``window_runs``: for each window the smallest document id that holds it,
     or the smallest number there is if it counts as repeated in any document.
+    No anchor brings it more than ``per_shard`` symbols: the windows of more
+    common anchors are counted by Spark.
     """
     rows = stretch_table(docs, read, window, gram)
     shared = F.min("doc_id") != F.max("doc_id") if across_documents else F.count("*") > 1
-    anchors = rows.groupBy("anchor").agg(shared.alias("shared")).where("shared").select("anchor")
-    found = stored(rows.join(anchors, "anchor", "left_semi"), "stretches")
-    different = found.groupBy("content", "anchor", "windows").agg(F.min(F.struct("doc_id", "start")).alias("at"), F.count("*").alias("copies"))
+    anchors = rows.groupBy("anchor").agg(shared.alias("shared"), (F.sum(F.col("windows") + window) > per_shard).alias("common"))
+    found = stored(rows.join(anchors.where("shared").drop("shared"), "anchor"), "stretches")
+    different = found.groupBy("content", "anchor", "windows", "common").agg(F.min(F.struct("doc_id", "start")).alias("at"), F.count("*").alias("copies"))
     wanted = different.groupBy(F.col("at.doc_id").alias("doc_id")).agg(
-        F.collect_list(F.struct(F.col("at.start").alias("start"), "windows", "anchor", "content", "copies")).alias("wanted")
+        F.collect_list(F.struct(F.col("at.start").alias("start"), "windows", "anchor", "content", "copies", "common")).alias("wanted")
     )
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,6 +135,7 @@ def repeated_windows(
                     a, b = symbols.bounds[k - symbols.first : k - symbols.first + 2]
                     codes = (symbols.codes[a:b] >> np.uint64(32)).astype(np.uint32)
                     part = lists[k].values
+                    part = part.filter(pc.invert(part.field("common")))
                     starts, windows = (part.field(c).to_numpy() for c in ("start", "windows"))
                     cuts = [codes[s : s + n + window - 1].tobytes() for s, n in zip(starts, windows, strict=True)]
                     yield pa.record_batch(
@@ -134,12 +143,40 @@ def repeated_windows(
                         ["anchor", "content", "windows", "copies", "first_doc", "body"],
                     )
 
+    def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run_hash = RunHash()
+        for batch in batches:
+            batch = batch.filter(batch.column("text").is_valid())
+            ids, lists = batch.column("doc_id").to_numpy(), batch.column("wanted")
+            for symbols in read(batch.column("text")):
+                keys = run_hash.neighbours(run_hash.sums(symbols.codes), window)
+                for k in range(symbols.first, symbols.last):
+                    part = lists[k].values
+                    part = part.filter(part.field("common"))
+                    starts, windows = (part.field(c).to_numpy() for c in ("start", "windows"))
+                    at = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+                    place = symbols.bounds[k - symbols.first] + np.repeat(starts, windows) + at
+                    content, copies = (np.repeat(part.field(c).to_numpy(), windows) for c in ("content", "copies"))
+                    columns = [content, at.astype(np.int32), keys[place].view(np.int64), copies, np.full(len(at), ids[k])]
+                    yield pa.record_batch([pa.array(c) for c in columns], ["content", "at", "key", "copies", "first_doc"])
+
     # An outer join here as at the end, where removals are joined: Spark then shuffles the texts once for both.
-    cut = docs.join(wanted, "doc_id", "left").select("doc_id", "text", "wanted").transform(
+    joined = docs.join(wanted, "doc_id", "left")
+    cut = joined.select("doc_id", "text", "wanted").transform(
         map_texts, bodies, "anchor long, content long, windows int, copies long, first_doc long, body binary"
     )
-    shards = shard_count(found.agg(F.sum(F.col("windows") + window)).first()[0], per_shard)
+    size = found.agg(F.sum(F.when(~F.col("common"), F.col("windows") + window)), F.count_if("common")).first()
+    shards = shard_count(size[0], per_shard)
     results = cut.withColumn("shard", shard_of("anchor", shards)).groupBy("shard").applyInArrow(compare, f"content long, runs {RUNS}")
+    if size[1]:
+        text = F.when(F.exists("wanted", lambda w: w["common"]), F.col("text")).alias("text")
+        single = joined.select("doc_id", text, "wanted").transform(
+            map_texts, single_windows, "content long, at int, key long, copies long, first_doc long"
+        )
+        first = F.min("first_doc") if across_documents else F.lit(ANYWHERE)
+        held = single.groupBy("key").agg(first.alias("first"), F.sum("copies").alias("copies")).where("copies > 1").drop("copies")
+        runs = F.collect_list(F.struct("at", F.lit(1).alias("n"), "first")).alias("runs")
+        results = results.unionByName(single.select("content", "at", "key").join(held, "key").groupBy("content").agg(runs))
     repeated = found.join(results, "content").withColumn("runs", F.filter("runs", lambda r: r["first"] < F.col("doc_id"))).where(F.size("runs") > 0)
     moved = F.transform("runs", lambda r: F.struct((F.col("start") + r["at"]).alias("at"), r["n"].alias("n")))
     return repeated.select("doc_id", moved.alias("runs")).groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("removed"))

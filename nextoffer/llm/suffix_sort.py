@@ -9,13 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextoffer.llm.passages import NOWHERE, byte_symbols, covered, repeated_windows, window_runs
+from nextoffer.llm.passages import ANYWHERE, NOWHERE, byte_symbols, covered, repeated_windows, window_runs
 from nextoffer.llm.tables import map_texts
 
 GRAM = 48
 # Three names of a text this long fit into one 64-bit number.
 SORTED_AT_ONCE = 1_500_000
-ANYWHERE = -(1 << 63)
 
 
 def names(keys: np.ndarray) -> tuple[np.ndarray, int]:
@@ -38,6 +37,8 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     symbols, top = names(text)
     x = np.concatenate([symbols, np.zeros(3, np.int64)])
     base = max(top, n) + 3
+    if base**3 >= 1 << 63:
+        raise ValueError(f"{n} symbols are too many to sort at once")
     one, two = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate([one, two])
     named, different = names((x[sample] * base + x[sample + 1]) * base + x[sample + 2])

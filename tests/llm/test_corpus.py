@@ -15,9 +15,10 @@ from nextoffer.llm.automata import without_earlier_passages
 from nextoffer.llm.decontaminate import contaminated
 from nextoffer.llm.language import fit_language_model, identify
 from nextoffer.llm.mixing import mix
+from nextoffer.llm.passages import byte_symbols, repeated_windows
 from nextoffer.llm.scoring import text_scores
 from nextoffer.llm.simhash import fingerprint, near_pairs, simhash_groups
-from nextoffer.llm.suffix_sort import suffix_order, without_repeated_strings
+from nextoffer.llm.suffix_sort import repeated_in, suffix_order, without_repeated_strings
 from nextoffer.llm.tables import connected_components
 from nextoffer.llm.token_files import SequenceFile, token_checksums, write_token_files
 from nextoffer.llm.urls import declared_links, judge_urls
@@ -102,6 +103,28 @@ def test_earlier_passages(odd_docs, texts):
         assert kept.encode() == b" ".join(w for k, w in enumerate(own) if k not in gone)
 
 
+@pytest.mark.parametrize(("read", "window", "gram", "across", "compare"), [(byte_symbols, 200, 48, False, repeated_in)])
+def test_common_lines_are_spread(spark, read, window, gram, across, compare):
+    """A line that many different texts share never brings all of them to one task, and the result stays the same."""
+    line, passage = phrase(7, 30), phrase(8, 40)
+    texts = [f"{phrase(1000 + k, 40)} {line} {passage if k % 9 == 0 else phrase(2000 + k, 40)}" for k in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def bounded(most):
+        def checked(group):
+            sizes = Counter()
+            for anchor, n in zip(group.column("anchor").to_pylist(), group.column("windows").to_pylist(), strict=True):
+                sizes[anchor] += n + window - 1
+            assert max(sizes.values(), default=0) <= most
+            return compare(group, window)
+
+        rows = repeated_windows(docs, read, window, gram, across, checked, most).collect()
+        return {(r.doc_id, run.at + k) for r in rows for run in r.removed for k in range(run.n)}
+
+    found = bounded(40 * window)
+    assert found and found == bounded(1_000_000)
+
+
 def test_near_copies(odd_docs, texts):
     prints = {i: fingerprint(t.decode(), 3) % (1 << 64) for i, t in texts.items()}
     expected = smallest_reachable(list(texts), lambda i, j: (prints[i] ^ prints[j]).bit_count() <= 2)
