@@ -11,11 +11,11 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from nextoffer.llm.automata import without_earlier_passages
+from nextoffer.llm.automata import earliest_in, without_earlier_passages
 from nextoffer.llm.decontaminate import contaminated
 from nextoffer.llm.language import fit_language_model, identify
 from nextoffer.llm.mixing import mix
-from nextoffer.llm.passages import byte_symbols, repeated_windows
+from nextoffer.llm.passages import byte_symbols, repeated_windows, word_symbols
 from nextoffer.llm.scoring import text_scores
 from nextoffer.llm.simhash import fingerprint, near_pairs, simhash_groups
 from nextoffer.llm.suffix_sort import repeated_in, suffix_order, without_repeated_strings
@@ -103,7 +103,7 @@ def test_earlier_passages(odd_docs, texts):
         assert kept.encode() == b" ".join(w for k, w in enumerate(own) if k not in gone)
 
 
-@pytest.mark.parametrize(("read", "window", "gram", "across", "compare"), [(byte_symbols, 200, 48, False, repeated_in)])
+@pytest.mark.parametrize(("read", "window", "gram", "across", "compare"), [(byte_symbols, 200, 48, False, repeated_in), (word_symbols, 13, 5, True, earliest_in)])
 def test_common_lines_are_spread(spark, read, window, gram, across, compare):
     """A line that many different texts share never brings all of them to one task, and the result stays the same."""
     line, passage = phrase(7, 30), phrase(8, 40)
