@@ -16,8 +16,8 @@ from nextoffer.llm.tables import map_texts, shard_count
 from nextoffer.llm.words import WordReader, window_hashes
 
 BLOCKS, BLOCK_BITS = 4, 16
-STORED_FLIPS, PROBED_FLIPS = 2, 1
-# Of two fingerprints this close, one 16-bit block differs in at most three bits.
+STORED_FLIPS, PROBED_FLIPS = 3, 1
+# Of two fingerprints this close, one 16-bit block differs in at most four bits.
 RADIUS = BLOCKS * (STORED_FLIPS + PROBED_FLIPS + 1) - 1
 BENCHMARK_BYTES = 1 << 20
 RESULT = "doc_id long, item_id long, start_word long, n_words long, similarity double"

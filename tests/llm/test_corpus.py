@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from nextoffer.llm.automata import earliest_in, without_earlier_passages
-from nextoffer.llm.decontaminate import contaminated
+from nextoffer.llm.decontaminate import BenchmarkIndex, contaminated
 from nextoffer.llm.language import fit_language_model, identify
 from nextoffer.llm.mixing import mix
 from nextoffer.llm.passages import byte_symbols, repeated_windows, word_symbols
@@ -189,6 +189,22 @@ def test_benchmark_leaks(spark):
     assert all(r.start_word == 40 and r.n_words == 20 + r.doc_id and r.similarity == 1 for r in found if r.doc_id < 8)
 
 
+def test_edited_items_are_within_the_radius():
+    """Copies of made-up items with a few words changed reach the exact comparison if they are similar enough."""
+    index, random = BenchmarkIndex([(k, " ".join(f"w{k}-{j}" for j in range(40))) for k in range(50)], 5), np.random.default_rng(3)
+    similar, near = 0, 0
+    for turn in range(2000):
+        item = turn % 50
+        words = list(index.items[item][1])
+        for at in random.choice([0, 1, 2, 38, 39], 2, replace=False):
+            words[at] = b"changed%d" % turn
+        shingles = index.shingles(words)
+        if index.similarity(Counter(shingles), index.bags[item]) >= 0.8:
+            similar += 1
+            near += [0, item] in index.within_radius(index.window_prints(index.bit_sums(shingles), 40)).tolist()
+    assert similar > 500 and near >= 0.999 * similar
+
+
 def test_languages(spark):
     random = np.random.default_rng(0)
     letters = {"xx": "abcde", "yy": "edfgh", "zz": "ñçabé"}
