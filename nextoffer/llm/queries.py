@@ -11,10 +11,13 @@ from nextoffer.llm.automata import without_earlier_passages
 from nextoffer.llm.decontaminate import contaminated
 from nextoffer.llm.language import fit_language_model, identify
 from nextoffer.llm.mixing import mix
+from nextoffer.llm.phrases import collocations
 from nextoffer.llm.scoring import text_scores
+from nextoffer.llm.search import ranked_documents
 from nextoffer.llm.simhash import simhash_groups
 from nextoffer.llm.suffix_sort import without_repeated_strings
 from nextoffer.llm.token_files import token_checksums
+from nextoffer.llm.toxicity import fit_toxicity_model, toxicity
 from nextoffer.llm.vectors import vector_links
 
 
@@ -83,3 +86,21 @@ def earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without 13-word passages of earlier documents."""
     cleaned = without_earlier_passages(documents(spark, folder))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of four fifths of them."""
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    labelled = docs.where(id_remainder(5) != 0).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
+    scores = toxicity(docs, fit_toxicity_model(labelled)).select("document.doc_id", "score", "predicted")
+    return scores.select("doc_id", (id_remainder(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents most like each benchmark item, by the terms they share."""
+    return ranked_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of every language."""
+    return collocations(documents(spark, folder))

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
+# All of ASCII but digits and letters.
+NOT_ALPHANUMERIC = bytes(c for c in range(128) if not chr(c).isalnum())
 PIECE_BYTES = 1 << 18  # small enough for a processor's cache
 BASE = 0x9E3779B97F4A7C15
 U64 = np.uint64
@@ -66,12 +68,12 @@ class Piece:
 
 
 class WordReader:
-    """Cuts texts into words at ASCII white space, some ``piece_bytes`` at a time."""
+    """Cuts texts into words at ``separators`` (ASCII white space), some ``piece_bytes`` at a time."""
 
-    def __init__(self, lower: bool, piece_bytes: int = PIECE_BYTES) -> None:
+    def __init__(self, lower: bool, piece_bytes: int = PIECE_BYTES, separators: bytes = SPACES) -> None:
         self.piece_bytes = piece_bytes
         self.space = np.zeros(256, bool)
-        self.space[list(SPACES)] = True
+        self.space[list(separators)] = True
         fold = np.arange(256)
         if lower:
             fold[65:91] += 32
@@ -92,6 +94,11 @@ class WordReader:
             yield Piece(first, last, data, starts, ends, np.searchsorted(starts, offsets), self.run_hash.slices(sums, starts, ends))
 
 
+def term_reader() -> WordReader:
+    """Reads runs of letters, digits and non-ASCII characters, with A-Z lower-cased."""
+    return WordReader(lower=True, separators=NOT_ALPHANUMERIC)
+
+
 def byte_pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Runs of whole texts near ``piece_bytes`` long: first, last, bytes, text offsets. Nulls are empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -117,3 +124,11 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     for k in range(1, length):
         total = total * U64(BASE) + hashes[k : k + n]
     return mixed(total)
+
+
+def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The strings at the given places of UTF-8 ``data``."""
+    sizes = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[places])).cast(pa.string())
