@@ -9,7 +9,7 @@ phrase, so texts are never expanded into separate lists of two, three and more w
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,8 +46,11 @@ class BatchWords:
 
     def pair_keys(self) -> np.ndarray:
         """Key of every word and the next one."""
-        following = np.append(self.hashes[1:], U64(0))
-        return mixed((self.hashes ^ self.languages) * U64(BASE) + following)
+        return mixed((self.hashes ^ self.languages) * U64(BASE) + np.append(self.hashes[1:], U64(0)))
+
+    def triple_keys(self) -> np.ndarray:
+        """Key of every word and the next two."""
+        return mixed(self.pair_keys() * U64(BASE) + np.append(self.hashes[2:], np.zeros(2, U64))[: len(self.hashes)])
 
 
 class PhraseReader:
@@ -75,62 +78,89 @@ class PhraseReader:
         return BatchWords(*map(np.concatenate, zip(*found, strict=True)))
 
 
-def frequent_keys(docs: DataFrame, min_count: int) -> np.ndarray:
-    """Bits that are set for every word and neighbouring pair with at least ``min_count`` occurrences.
+class Frequent:
+    """Marks for every word, pair and triple of words with enough occurrences.
 
-    The bits have one fixed size for any corpus. Others than the frequent ones
-    may share their bits; they are told apart by the exact counts later on.
+    The marks have one fixed size for any corpus. Some rarer runs share the
+    marks of frequent ones; they are told apart by the exact counts later on.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, waiting, size = PhraseReader(), [], 0
-        for batch in batches:
-            words = reader.words(batch)
-            waiting += [words.word_keys(), words.pair_keys()[words.joined]]
-            size += len(waiting[-1]) + len(waiting[-2])
-            if size >= FLUSH_KEYS:
-                yield flushed(waiting)
-                waiting, size = [], 0
-        if waiting:
+
+    def __init__(self) -> None:
+        self.bits = np.zeros(1 << (FILTER_BITS - 6), U64)
+
+    def marked(self, keys: np.ndarray) -> np.ndarray:
+        place = keys & U64((1 << FILTER_BITS) - 1)
+        return (self.bits[place >> U64(6)] >> (place & U64(63)) & U64(1)).astype(bool)
+
+    def pairs(self, words: BatchWords) -> np.ndarray:
+        """Which words make a frequent pair with the next one."""
+        return words.joined & self.marked(words.pair_keys())
+
+    def triples(self, words: BatchWords) -> np.ndarray:
+        """Which words make a frequent triple with the next two."""
+        pairs = self.pairs(words)
+        found = np.zeros(len(pairs), bool)
+        found[:-1] = pairs[:-1] & pairs[1:]
+        at = np.flatnonzero(found)
+        found[at] = self.marked(words.triple_keys()[at])
+        return found
+
+    def add(self, docs: DataFrame, keys: Callable[[BatchWords], np.ndarray], min_count: int) -> None:
+        """Count the ``keys`` of all texts and mark those with at least ``min_count`` occurrences."""
+        def flushed(waiting: list[np.ndarray]) -> pa.RecordBatch:
+            found, n = np.unique(np.concatenate(waiting), return_counts=True)
+            return pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], ["key", "n"])
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            reader, waiting = PhraseReader(), [np.empty(0, U64)]
+            for batch in batches:
+                waiting.append(keys(reader.words(batch)))
+                if sum(map(len, waiting)) >= FLUSH_KEYS:
+                    yield flushed(waiting)
+                    waiting = [np.empty(0, U64)]
             yield flushed(waiting)
 
-    def flushed(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(waiting), return_counts=True)
-        return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+        frequent = docs.transform(map_texts, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        cell = F.shiftright(F.col("key").bitwiseAND((1 << FILTER_BITS) - 1), 6).alias("cell")
+        cells = frequent.groupBy(cell).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
+        self.bits[cells.column("cell").to_numpy()] |= cells.column("bits").to_numpy().view(U64)
 
-    frequent = docs.transform(map_texts, count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    place = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
-    cells = frequent.groupBy(F.shiftright(place, 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, cast(key & 63 as int)))").alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), U64)
-    bits[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().view(U64)
-    return bits
+
+def frequent_runs(docs: DataFrame, min_count: int) -> Frequent:
+    """Marks of the words and pairs of a corpus, then of the triples made of frequent pairs."""
+    found = Frequent()
+    found.add(docs, lambda words: np.concatenate([words.word_keys(), words.pair_keys()[words.joined]]), min_count)
+    pairs = docs.sparkSession.sparkContext.broadcast(found)
+
+    def triples(words: BatchWords) -> np.ndarray:
+        linked = pairs.value.pairs(words)
+        return words.triple_keys()[:-1][linked[:-1] & linked[1:]]
+
+    found.add(docs, triples, min_count)
+    return found
 
 
 def longest_windows(docs: DataFrame, min_count: int) -> DataFrame:
     """``lang, word1 .. word5, n``: the counted longest windows, padded with empty words.
 
-    A window ends where the piece of text ends, and before a word that is too
-    rare next to the one before it to be part of a frequent phrase. Rare words
-    give windows of padding only, so that all windows add up to all words.
+    A window ends where the piece of text ends, and before a word that makes no
+    frequent pair or triple with the words before it, as no frequent phrase
+    goes on there. Rare words give windows of padding only, so that all windows
+    add up to all words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_keys(docs, min_count))
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_runs(docs, min_count))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, bits = PhraseReader(), shared.value
-
-        def frequent(keys: np.ndarray) -> np.ndarray:
-            place = keys & U64((1 << FILTER_BITS) - 1)
-            return (bits[place >> U64(6)] >> (place & U64(63)) & U64(1)).astype(bool)
-
+        reader, frequent = PhraseReader(), shared.value
         for batch in batches:
             words = reader.words(batch)
             n = len(words.rows)
             if not n:
                 continue
-            going = frequent(words.word_keys())
-            linked = words.joined & frequent(words.pair_keys())
+            going, pairs, triples = frequent.marked(words.word_keys()), frequent.pairs(words), frequent.triples(words)
             keys, sizes = np.where(going, words.hashes, U64(0)) ^ words.languages, going.astype(np.int64)
             for k in range(1, LONGEST):
-                going = going[:-1] & linked[k - 1 : -1]
+                going = going[:-1] & (pairs[:-1] if k == 1 else triples[k - 2 : -2])
                 at = np.flatnonzero(going)
                 keys[at] = mixed(keys[at] * U64(BASE) + words.hashes[at + k])
                 sizes[at] += 1
