@@ -91,8 +91,7 @@ def earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of four fifths of them."""
     docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
-    labelled = docs.where(id_remainder(5) != 0).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    scores = toxicity(docs, fit_toxicity_model(labelled)).select("document.doc_id", "score", "predicted")
+    scores = toxicity(docs, fit_toxicity_model(docs, labels.where(id_remainder(5) != 0))).select("document.doc_id", "score", "predicted")
     return scores.select("doc_id", (id_remainder(5) == 0).alias("held_out"), "score", "predicted")
 
 

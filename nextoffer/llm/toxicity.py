@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextoffer.llm.tables import map_texts
+from nextoffer.llm.tables import map_texts, shard_count, stored
 from nextoffer.llm.words import term_reader
 
 FACTORS = 8
@@ -72,8 +72,8 @@ def chance(score):
     return 0.5 * (1 + np.tanh(score / 2))
 
 
-def fit_toxicity_model(labelled: DataFrame, sample_texts: int = 8000, passes: int = 8, min_texts: int = 4, seed: int = 5) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (1 or 0; other rows are ignored).
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, sample_texts: int = 8000, passes: int = 8, min_texts: int = 4, seed: int = 5) -> ToxicityModel:
+    """Learn from ``doc_id, text`` and the labels ``doc_id, toxic`` (1 or 0; other rows are ignored).
 
     Copies of a text count once, with their mean label. At most about
     ``sample_texts`` different texts of either label, chosen by a hash, go to
@@ -81,12 +81,14 @@ def fit_toxicity_model(labelled: DataFrame, sample_texts: int = 8000, passes: in
     was chosen. Terms in fewer than ``min_texts`` of them are ignored. Without
     any labelled text every score is 0.
     """
-    rows = labelled.where("toxic in (0, 1)").select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("toxic").cast("double").alias("toxic"))
-    rows = rows.withColumn("key", F.xxhash64("text", F.lit(seed)))
-    labels = rows.groupBy("key").agg((F.avg("toxic") >= 0.5).alias("label"))
-    sizes = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
-    thin = {label: -(-sizes.get(label, 1) // sample_texts) for label in (False, True)}
-    chosen = rows.where(F.pmod("key", F.when(F.col("toxic") == 1, thin[True]).otherwise(thin[False])) == 0)
+    docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("key", F.xxhash64("text", F.lit(seed)))
+    labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("double").alias("toxic"))
+    texts = stored(docs.drop("text").join(labels, "doc_id").groupBy("key").agg(F.avg("toxic").alias("toxic"), F.min("doc_id").alias("doc_id")), "labelled-texts")
+    toxic = F.col("toxic") >= 0.5
+    sizes = {r.label: r["count"] for r in texts.groupBy(toxic.alias("label")).count().collect()}
+    thin = {label: shard_count(sizes.get(label), sample_texts) for label in (False, True)}
+    chosen = F.broadcast(texts.where(F.pmod("key", F.when(toxic, thin[True]).otherwise(thin[False])) == 0))
+    chosen = docs.join(chosen, ["doc_id", "key"]).select("key", "toxic", "text")
 
     def compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = term_reader()
@@ -113,7 +115,7 @@ def fit_toxicity_model(labelled: DataFrame, sample_texts: int = 8000, passes: in
         arrays = terms[holding >= min_texts][some], weights[some], learner.vectors[some]
         return pa.table({"bias": [learner.bias], "arrays": [[a.tobytes() for a in arrays]]})
 
-    one_each = chosen.transform(map_texts, compact, "key long, toxic double, terms binary").groupBy("key").agg(F.avg("toxic").alias("toxic"), F.first("terms").alias("terms"))
+    one_each = chosen.transform(map_texts, compact, "key long, toxic double, terms binary").dropDuplicates(["key"])
     fitted = one_each.withColumn("learner", F.lit(0)).groupBy("learner").applyInArrow(fit, "bias double, arrays array<binary>").first()
     if fitted is None:
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0), np.empty((0, FACTORS)), -np.inf)

@@ -31,7 +31,7 @@ def test_pairs_of_terms_decide(spark):
         random.shuffle(words)
         rows.append((k, " ".join(words), int(bool(insults and group)), None))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, score string")
-    model = fit_toxicity_model(docs.where("doc_id % 5 != 0"))
+    model = fit_toxicity_model(docs, docs.where("doc_id % 5 != 0"))
     found = toxicity(docs.where("doc_id % 5 = 0"), model, keep=["toxic", "score"]).select("document.toxic", "predicted").collect()
     assert np.mean([r.toxic == r.predicted for r in found]) > 0.98
     weights = dict(zip(model.terms.tolist(), model.weights, strict=True))
@@ -45,10 +45,10 @@ def test_toxicity_of_odd_rows(spark):
     rows += [(1000, text(random, 20_000) + " Dunce!", None), (1001, None, None), (1002, "", 0), (None, "dunce", 1), (1003, "new words", None)]
     rows += [(2000 + k, "copied words of a clean text", 0) for k in range(500)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    found = {r.doc_id: r for r in toxicity(docs, fit_toxicity_model(docs)).select("document.doc_id", "score", "predicted").collect()}
+    found = {r.doc_id: r for r in toxicity(docs, fit_toxicity_model(docs, docs)).select("document.doc_id", "score", "predicted").collect()}
     assert len(found) == len(rows) and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in found.values())
     assert {i for i, r in found.items() if r.predicted} == {i for i, t, _ in rows if t and "dunce" in t.lower()}
-    nothing = fit_toxicity_model(docs.limit(0))
+    nothing = fit_toxicity_model(docs, docs.limit(0))
     assert {r.score for r in toxicity(docs, nothing).collect()} == {0.0}
     assert toxicity(docs.limit(0), nothing).count() == 0
 
