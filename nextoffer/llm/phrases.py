@@ -24,7 +24,7 @@ ENDS = b".,;:!?\n\x0b\x0c\r"  # no phrase reaches across one of these
 LONGEST = 5
 COLUMNS = [f"word{k}" for k in range(1, LONGEST + 1)]
 FILTER_BITS = 27
-FLUSH_KEYS = 1 << 22
+FLUSH_KEYS = 1 << 20
 UNKNOWN = "und"
 U64 = np.uint64
 
@@ -71,7 +71,8 @@ class PhraseReader:
             part = np.cumsum(self.ends[piece.data])[piece.starts]
             joined = np.zeros(len(rows), bool)
             joined[:-1] = (part[1:] == part[:-1]) & (rows[1:] == rows[:-1])
-            found.append((self.reader.fold[piece.data], rows, piece.starts + size, piece.ends + size, joined, piece.hashes, codes[rows]))
+            places = (a.astype(np.int32) for a in (rows, piece.starts + size, piece.ends + size))
+            found.append((self.reader.fold[piece.data], *places, joined, piece.hashes, codes[rows]))
             size += len(piece.data)
         if not found:
             return BatchWords(*(np.empty(0, t) for t in (np.uint8, int, int, int, bool, U64, U64)))
