@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from nextoffer.functions.columns import age_band, has_text, pseudo_key, yes_no
+from nextoffer.operators.graph import connected_components
 
 # Reference date for ages, driving years and tenure.
 AS_OF_YEAR = 2025
@@ -31,9 +33,10 @@ def golden_record(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
 
 def merge_master(master: DataFrame) -> DataFrame:
-    """One record per client: every column takes its smallest non-null value."""
-    cols = [c for c in master.columns if c != "client_id"]
-    return master.groupBy("client_id").agg(*[F.min(c).alias(c) for c in cols])
+    """One record per client: every column takes its smallest non-null value; blank text counts as null."""
+    fields = [f for f in master.schema.fields if f.name != "client_id"]
+    values = {f.name: F.when(F.trim(f.name) != "", F.col(f.name)) if f.dataType == StringType() else F.col(f.name) for f in fields}
+    return master.groupBy("client_id").agg(*[F.min(v).alias(c) for c, v in values.items()])
 
 
 def decode_national_id(df: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -257,5 +260,23 @@ def product_names(offers: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def window_rank(df: DataFrame, partition: list[str], order: list[Column]) -> Column:
-    return F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+def identity_groups(master: DataFrame, parties: DataFrame) -> DataFrame:
+    """Client ids of the same person or firm: ``client_id, party_id, clients``.
+
+    Clients that share a national id or a passport are one party, over any
+    number of links; ``party_id`` is its smallest client id. National ids count
+    with 1 to 13 digits, not all zero, and are padded to 13; passports count
+    without surrounding spaces, in any case.
+    """
+    columns = ["client_id", "national_id", "passport_no"]
+    rows = master.select(columns).unionByName(parties.select(columns)).where("client_id is not null")
+    digits, passport = F.trim("national_id"), F.upper(F.trim("passport_no"))
+    usable = digits.rlike("^[0-9]{1,13}$") & ~digits.rlike("^0+$")
+    ids = F.array_compact(F.array(F.when(usable, F.concat(F.lit("n"), F.lpad(digits, 13, "0"))), F.when(passport != "", F.concat(F.lit("p"), passport))))
+    held = rows.select("client_id", F.explode(ids).alias("id")).distinct()
+    # Every holder of an id is linked to the smallest one, so a much-used id gives no pairs.
+    smallest = held.groupBy("id").agg(F.min("client_id").alias("b"))
+    groups = connected_components(held.join(smallest, "id").select(F.col("client_id").alias("a"), "b"))
+    party = rows.select("client_id").distinct().join(groups.withColumnRenamed("node", "client_id"), "client_id", "left")
+    party = party.select("client_id", F.coalesce("component", "client_id").alias("party_id"))
+    return party.join(party.groupBy("party_id").agg(F.count("*").alias("clients")), "party_id").select("client_id", "party_id", "clients")

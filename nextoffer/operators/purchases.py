@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextoffer.functions.columns import nan_to_null, yes_no
+from nextoffer.operators.graph import chain_starts
+from nextoffer.sources.scratch import stored
 
 # Text in a role description that marks the policyholder; case-sensitive.
 POLICYHOLDER = "Policyholder"
@@ -116,3 +118,33 @@ def record_age(df: DataFrame, as_of: str, ts: str = "ts") -> DataFrame:
     return df.withColumn("issue_year", F.year(ts)).withColumn("days_old", days).withColumn(
         "years_old", days / 365.25
     )
+
+
+def contract_lineage(offers: DataFrame) -> DataFrame:
+    """The first contract behind every contract, over all the contracts it replaced.
+
+    ``generation`` counts the steps back; ``successors`` the contracts that
+    name this one as replaced. A contract that is replaced in a circle has no
+    first one: its ``first_contract_id``, ``generation`` and ``first_ts`` are null.
+    """
+    rows = issued_offers(offers.select("offer_id", "contract_id", "product_type", "issued_at", "replaced_contract_no"))
+    contracts = stored(rows.select("contract_id", F.to_date("issued_at").alias("ts"), F.col("replaced_contract_no").alias("replaced")), "contracts")
+    named = contracts.where("replaced != contract_id").select("contract_id", "replaced")
+    links = named.join(contracts.select(F.col("contract_id").alias("replaced")), "replaced")
+    starts = chain_starts(links.select(F.col("contract_id").alias("node"), F.col("replaced").alias("back")))
+    successors = links.groupBy(F.col("replaced").alias("contract_id")).agg(F.count("*").alias("successors"))
+    dates = contracts.select(F.col("contract_id").alias("first_contract_id"), F.col("ts").alias("first_ts"))
+    behind = starts.select(F.col("node").alias("contract_id"), "start", "steps", F.lit(True).alias("linked"))
+    first = F.when(F.col("linked"), F.col("start")).otherwise(F.col("contract_id"))
+    out = contracts.select("contract_id").join(behind, "contract_id", "left").join(successors, "contract_id", "left")
+    return (
+        out.withColumn("first_contract_id", first)
+        .join(dates, "first_contract_id", "left")
+        .select(
+            "contract_id",
+            "first_contract_id",
+            F.when(F.col("linked"), F.col("steps")).otherwise(0).cast("int").alias("generation"),
+            "first_ts",
+            F.coalesce("successors", F.lit(0)).cast("long").alias("successors"),
+        )
+    )

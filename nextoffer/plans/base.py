@@ -8,33 +8,16 @@ every executor can reach them. The library never invents that folder.
 from __future__ import annotations
 
 import hashlib
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextoffer.operators.purchases import build_purchases, purchase_geography
+from nextoffer.sources.scratch import shared_dir
 from nextoffer.sources.tables import load
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, taken from ``spark.checkpoint.dir``.
-
-    Only a session without that setting (a local run) gets a fresh scratch
-    folder of its own, recorded in the session so later jobs reuse it.
-    """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        d = tempfile.mkdtemp(prefix="nextoffer-")
-        spark.conf.set("spark.checkpoint.dir", d)
-        spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
-
-
 def output_path(spark: SparkSession, name: str) -> str:
     """Location of table ``name`` under the shared folder.
 

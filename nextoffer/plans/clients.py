@@ -117,8 +117,8 @@ def popularity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 _DIM_CTE = """
 WITH m AS (
-    SELECT client_id, min(national_id) AS national_id, min(owner_type) AS owner_type,
-        min(passport_no) AS passport_no, min(birth_date) AS birth_date, min(sex_id) AS sex_id,
+    SELECT client_id, min(national_id) FILTER (trim(national_id) <> '') AS national_id, min(owner_type) AS owner_type,
+        min(passport_no) FILTER (trim(passport_no) <> '') AS passport_no, min(birth_date) AS birth_date, min(sex_id) AS sex_id,
         min(licence_date) AS licence_date, min(marital_status) AS marital_status
     FROM client_master GROUP BY client_id
 ),
