@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +62,7 @@ def drop_stored(df: DataFrame) -> None:
             _written.discard(name)
 
 
-def _layers(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
+def complete_layers(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     """Number of every complete layer that counts, and whether it holds the whole table."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -69,16 +70,8 @@ def _layers(spark: SparkSession, root: str) -> list[tuple[int, bool]]:
     for done in fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*=*/_SUCCESS")) or []:
         kind, number = done.getPath().getParent().getName().split("=")
         found.append((int(number), kind == "whole"))
-    start = max((n for n, whole in found if whole), default=0)
-    return sorted((n, whole) for n, whole in found if n > start or whole and n == start)
-
-
-def _read(spark: SparkSession, root: str, layers: list[tuple[int, bool]]) -> DataFrame:
-    parts = [spark.read.parquet(f"{root}/{'whole' if whole else 'changes'}={n}").withColumn("layer", F.lit(n)) for n, whole in layers]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return rows
+    start = max((n for n, whole in found if whole), default=-1)
+    return sorted((n, whole) for n, whole in found if n > start or (whole and n == start))
 
 
 def read_layered(spark: SparkSession, root: str, key: Sequence[str]) -> DataFrame | None:
@@ -86,27 +79,28 @@ def read_layered(spark: SparkSession, root: str, key: Sequence[str]) -> DataFram
 
     None if nothing was written yet.
     """
-    layers = _layers(spark, root)
+    layers = complete_layers(spark, root)
     if not layers:
         return None
-    rows = _read(spark, root, layers)
-    if len(layers) == 1:
-        return rows.drop("layer")
+    parts = [spark.read.parquet(f"{root}/{'whole' if whole else 'changes'}={n}").withColumn("layer", F.lit(n)) for n, whole in layers]
+    if len(parts) == 1:
+        return parts[0].drop("layer")
+    rows = reduce(DataFrame.unionByName, parts)
     newest = rows.groupBy(*key).agg(F.max("layer").alias("layer"))
     return rows.join(newest, [*key, "layer"]).drop("layer")
 
 
-def add_layer(df: DataFrame, root: str, key: Sequence[str]) -> None:
+def add_layer(df: DataFrame, root: str, key: Sequence[str], number: int | None = None) -> None:
     """Add changed rows to the table at ``root``; they replace all rows with the same ``key``.
 
     Only the changes are written. An incomplete layer of a failed job never
     counts, and layers that readers may still use are left in place. From time
-    to time all layers are merged into one.
+    to time all layers are merged into one. Layers have rising numbers; writing
+    one again with the same ``number`` replaces it.
     """
     spark = df.sparkSession
-    layers = _layers(spark, root)
+    layers = complete_layers(spark, root)
     last = layers[-1][0] if layers else 0
     if len(layers) >= MAX_LAYERS:
-        last += 1
         read_layered(spark, root, key).write.mode("overwrite").parquet(f"{root}/whole={last}")
-    df.write.mode("overwrite").parquet(f"{root}/changes={last + 1}")
+    df.write.mode("overwrite").parquet(f"{root}/changes={last + 1 if number is None else number}")
