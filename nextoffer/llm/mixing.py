@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextoffer.llm.tables import WORD_PATTERN, shard_count, stored
+from nextoffer.llm.tables import WORD_PATTERN, shard_count
+from nextoffer.sources.scratch import stored
 
 ROWS_PER_BUCKET = 8_000
 

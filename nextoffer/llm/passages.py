@@ -22,8 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextoffer.llm.tables import map_texts, shard_count, shard_of, stored
+from nextoffer.llm.tables import map_texts, shard_count, shard_of
 from nextoffer.llm.words import RunHash, WordReader, byte_pieces, mixed
+from nextoffer.sources.scratch import stored
 
 PLACES = np.uint64((1 << 24) - 1)
 NOWHERE = 1 << 62

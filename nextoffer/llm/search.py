@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextoffer.llm.tables import map_texts, scratch_folder, shard_count, shard_of, stored
+from nextoffer.llm.tables import map_texts, shard_count, shard_of
 from nextoffer.llm.words import term_reader
+from nextoffer.sources.scratch import scratch_folder, stored
 
 BLOCK_TERMS = 1_000_000  # different terms of items that are searched in one pass over the documents
 SHARD_CELLS = 4_000_000

@@ -1,15 +1,12 @@
-"""Shared helpers: tables in the shared folder, shard counts and connected components."""
+"""Shared helpers: batches of texts and shard counts."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextoffer.plans.base import shared_dir
-
 # The characters that separate words: ASCII white space. bytes.split() cuts at the same six.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -26,32 +23,6 @@ def map_texts(rows: DataFrame, function: Callable, schema, batch_bytes: int = 8
     return rows.mapInArrow(function, schema)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder name under the shared folder, used by one call only."""
-    return f"{shared_dir(spark)}/corpus/{purpose}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    The written copy cuts the lineage: later stages and retries after a lost
-    executor start from it instead of repeating the work before it.
-    """
-    path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def drop_stored(df: DataFrame) -> None:
-    """Delete the files behind a table made by ``stored`` in this run."""
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    for folder in {f.rsplit("/", 1)[0] for f in df.inputFiles()}:
-        if "/corpus/" in folder:
-            path = jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def shard_count(total: float | None, per_shard: float) -> int:
     """Number of shards that keeps each near ``per_shard`` units; it grows with the data."""
     return max(1, -(-int(total or 0) // int(per_shard)))
@@ -60,43 +31,3 @@ def shard_count(total: float | None, per_shard: float) -> int:
 def shard_of(key, shards: int):
     """Shard number of a key column, spread by hash."""
     return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Smallest reachable node of every node that has an edge.
-
-    ``edges`` has columns ``a`` and ``b`` of one type that has an order;
-    direction, repeats and loops don't matter. Returns ``node, component``. Alternating large-star and
-    small-star steps replace each node's neighbours by the smallest of them
-    until every component is a star around its smallest node, which takes a
-    number of rounds that grows with the logarithm of the longest chain. The
-    minimum of a node is aggregated before the join, so hubs stay spread.
-    """
-    def counted(df: DataFrame) -> tuple[DataFrame, tuple]:
-        out = stored(df.distinct(), "edges")
-        return out, tuple(out.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    current, state = counted(
-        edges.where("a is not null and b is not null and a != b").select(
-            F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-        )
-    )
-    while state[0]:
-        both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (
-            large.join(lowest, "a")
-            .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-            .select("e.*")
-            .where("a != b")
-        )
-        previous, before = current, state
-        current, state = counted(small)
-        drop_stored(previous)
-        if state == before:
-            break
-    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    )

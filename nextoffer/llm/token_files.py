@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from nextoffer.llm.tables import map_texts, scratch_folder, stored
+from nextoffer.llm.tables import map_texts
+from nextoffer.sources.scratch import scratch_folder, stored
 
 ROWS_PER_BATCH = 256
 WORDS_AT_ONCE = 5_000

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextoffer.llm.simhash import lowest_linked
-from nextoffer.llm.tables import connected_components, shard_count, shard_of, stored
+from nextoffer.llm.tables import shard_count, shard_of
+from nextoffer.operators.graph import connected_components
+from nextoffer.sources.scratch import stored
 
 # At cosine 0.98 (distance 0.2) one table finds a pair with probability 0.26, all tables with 0.9999.
 TABLES, PROJECTIONS, WIDTH = 32, 12, 1.5
