@@ -6,6 +6,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from nextoffer.sources.scratch import scratch_folder, stored
 
 ROWS_PER_BATCH = 256
 WORDS_AT_ONCE = 5_000
+KNOWN_WORDS = 500_000
 TEXT_BYTES = 1 << 24  # text that is encoded together
 
 
@@ -27,13 +29,17 @@ class WordEncoder:
     """Encodes many texts at once, each different word once.
 
     The tokenizer drops white space and never merges across it, so the ids of
-    a text are those of its words in turn.
+    a text are those of its words in turn. The ids of the first
+    ``KNOWN_WORDS`` different words are kept for later texts; frequent words
+    are all among them.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.known = pa.array([], pa.string())
+        self.known_ids = self.word_ids(self.known)
 
     def word_ids(self, words: pa.Array) -> pa.ListArray:
         """Ids of every word; words go through the tokenizer in long lists, which costs far less than one by one."""
@@ -46,14 +52,34 @@ class WordEncoder:
         offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
 
+    def looked_up(self, words: pa.Array) -> pa.ListArray:
+        """Ids of different words; only those not met before go through the tokenizer."""
+        place = pc.index_in(words, value_set=self.known)
+        new = words.filter(place.is_null())
+        ids = pa.concat_arrays([self.known_ids, self.word_ids(new)])
+        at = place.to_numpy(zero_copy_only=False).copy()
+        at[np.isnan(at)] = len(self.known) + np.arange(len(new))
+        found = ids.take(pa.array(at.astype(np.int64)))
+        room = min(len(new), KNOWN_WORDS - len(self.known))
+        if room > 0:
+            self.known = pa.concat_arrays([self.known, new.slice(0, room)])
+            self.known_ids = pa.concat_arrays([ids.slice(0, len(self.known))])
+        return found
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in turn, and the place where each text's ids start (and the last one's end)."""
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        found = self.word_ids(words.dictionary).take(words.indices)
+        found = self.looked_up(words.dictionary).take(words.indices)
         return found.flatten().to_numpy(), found.offsets.to_numpy()[split.offsets.to_numpy()]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker: tasks that run in it one after another share the words it knows."""
+    return WordEncoder(path)
+
+
 class SequenceWriter:
     """Writes a stream of token ids as rows of ``length`` ids with a mask.
 
@@ -134,7 +160,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, length:
     first. An empty table gives an empty index.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, at, uri = WordEncoder(tokenizer_path), None, 0, ""
+        encoder, writer, at, uri = word_encoder(tokenizer_path), None, 0, ""
         for batch in batches:
             if writer is None:
                 uri = f"{folder}/{uuid.uuid4().hex}.arrow"
