@@ -71,8 +71,7 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under models learnt from nine tenths of them."""
-    docs = documents(spark, folder)
-    scores = text_scores(docs, docs.where(id_remainder(10) != 0))
+    scores = text_scores(documents(spark, folder), id_remainder(10) != 0)
     return scores.select("doc_id", (id_remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

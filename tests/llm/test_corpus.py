@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nextoffer.llm.automata import earliest_in, without_earlier_passages
@@ -224,7 +225,7 @@ def test_text_scores(spark, odd_docs, texts):
     counts[b"\n"] = len(training)
     total, spread = sum(counts.values()), 0.1 * (len(counts) + 1)
     for doc_id, (n, known, tokens, base, score) in by_id(
-        text_scores(odd_docs, odd_docs.where("doc_id % 2 = 1")), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        text_scores(odd_docs, F.col("doc_id") % 2 == 1), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     ).items():
         words = [*texts[doc_id].lower().split(), b"\n"]
         assert (n, known, tokens) == (len(words), sum(w in counts for w in words), total)
@@ -237,7 +238,7 @@ def test_text_scores_learn_rare_contexts(spark):
     docs = spark.createDataFrame([(0, "alpha " * 100_000), (1, "zyxwvutsrq")], "doc_id long, text string")
     tokens = 100_003
     chances = [0.5] * 11 + [(tokens - 1) / (tokens + 2), 3 / (tokens + 2), 1 / 11]
-    assert by_id(text_scores(docs, docs), "score")[1][0] == pytest.approx(sum(map(math.log10, chances)))
+    assert by_id(text_scores(docs, F.lit(True)), "score")[1][0] == pytest.approx(sum(map(math.log10, chances)))
 
 
 def test_urls(spark):
@@ -275,7 +276,7 @@ def test_vectors(spark):
 
 def test_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
-    for job in (without_repeated_strings, without_earlier_passages, simhash_groups, mix, lambda d: token_checksums(d, TOKENIZER), lambda d: text_scores(d, d)):
+    for job in (without_repeated_strings, without_earlier_passages, simhash_groups, mix, lambda d: token_checksums(d, TOKENIZER), lambda d: text_scores(d, F.lit(True))):
         assert job(none).count() == 0
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert contaminated(none, benchmark).count() == contaminated(odd_docs, benchmark).count() == 0
