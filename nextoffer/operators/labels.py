@@ -19,11 +19,11 @@ from nextoffer.operators.sequence import item_history, neighbours, sessions, wit
 MODES = ("next", "next_date", "same_day_or_next", "next_purchase_date", "session")
 
 
-def _emit(anchors: DataFrame, labels: Column) -> DataFrame:
-    out = anchors.select("event_id", "item", F.explode(labels).alias("candidate"))
+def _emit(anchors: DataFrame, labels: Column, by: Sequence[str] = ("event_id",)) -> DataFrame:
+    out = anchors.select(*by, "item", F.explode(labels).alias("candidate"))
     return (
         out.select(
-            "event_id",
+            *by,
             "candidate",
             (F.col("candidate") == F.col("item")).cast("int").alias("is_renewal"),
             F.lit(1).alias("label"),
@@ -32,7 +32,7 @@ def _emit(anchors: DataFrame, labels: Column) -> DataFrame:
     )
 
 
-def labels(p: DataFrame, mode: str = "session") -> DataFrame:
+def labels(p: DataFrame, mode: str = "session", by: Sequence[str] = ("event_id",)) -> DataFrame:
     """Labels of every purchase under one of :data:`MODES`.
 
     * ``next``: the item of the immediately following purchase.
@@ -43,10 +43,13 @@ def labels(p: DataFrame, mode: str = "session") -> DataFrame:
       purchase.
     * ``session``: items of the other purchases that day, or if alone, all
       items of the next day.
+
+    Labels are one set per ``by``; an offer with two policyholders has one
+    purchase of each.
     """
     if mode == "next":
         x = neighbours(with_counts(p), ["item"], [-1])
-        return _emit(x.filter(F.col("item_next1").isNotNull()), F.array("item_next1"))
+        return _emit(x.filter(F.col("item_next1").isNotNull()), F.array("item_next1"), by)
     sess = sessions(p).select("client_id", "ts", "n", "next_items", "next_first_item")
     x = within_session(p).join(sess, ["client_id", "ts"])
     empty = F.array().cast("array<int>")
@@ -63,7 +66,7 @@ def labels(p: DataFrame, mode: str = "session") -> DataFrame:
         lab = F.when(F.col("n") > 1, F.concat("items_before", "items_after")).otherwise(next_items)
     else:
         raise ValueError(f"unknown label mode {mode!r}")
-    return _emit(x, lab)
+    return _emit(x, lab, by)
 
 
 def any_future_labels(p: DataFrame) -> DataFrame:

@@ -13,12 +13,15 @@ join) or splits the skewed partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextoffer.operators.sequence import item_history, vocabulary
-
+from nextoffer.operators.sequence import neighbours, sessions, with_position
+from nextoffer.sources.scratch import stored
 
 
 def baskets(p: DataFrame) -> DataFrame:
@@ -50,26 +53,58 @@ def frequent_itemsets(p: DataFrame, min_support: float = 0.01, max_support: floa
     )
 
 
-def association_rules(itemsets: DataFrame, min_confidence: float = 0.1) -> DataFrame:
-    """Rules A -> I \\ A for every itemset I of 2+ items and non-empty proper subset A."""
+def fold_itemsets(baskets: DataFrame, min_support: float = 0.01, max_support: float = 0.5) -> DataFrame:
+    """Frequent item sets of many folds at once: ``fold, items, support``.
+
+    ``baskets`` has one row per ``fold`` and different basket (``items``,
+    sorted) with its number of ``clients``, so the search reads a table bounded
+    by the catalogue's combinations. As for :func:`frequent_itemsets`, items of
+    more than ``max_support`` of a fold's clients are left out first. Sets grow
+    by one item a round, in all folds together, until none is frequent.
+    """
+    size = baskets.groupBy("fold").agg(F.sum("clients").alias("n"))
+    rows = baskets.join(size, "fold")
+    held = rows.select("fold", "n", "clients", F.explode("items").alias("item")).groupBy("fold", "n", "item").agg(F.sum("clients").alias("c"))
+    kept = held.where(F.col("c") <= max_support * F.col("n")).groupBy("fold").agg(F.collect_set("item").alias("kept")).where(F.size("kept") >= 2)
+    grown = stored(
+        rows.join(kept, "fold").select("fold", "n", "clients", F.array_sort(F.array_intersect("items", "kept")).alias("items"), F.array().cast("array<int>").alias("found")),
+        "baskets",
+    )
+    found = []
+    while True:
+        longer = F.filter("items", lambda x: F.coalesce(x > F.array_max("found"), F.lit(True)))
+        grown = grown.select("fold", "n", "clients", "items", F.explode(F.transform(longer, lambda x: F.array_append("found", x))).alias("found"))
+        sets = grown.groupBy("fold", "n", "found").agg(F.sum("clients").alias("c")).where(F.col("c") >= min_support * F.col("n"))
+        sets = stored(sets.select("fold", "found", (F.col("c") / F.col("n")).alias("support")), "itemsets")
+        found.append(sets.withColumnRenamed("found", "items"))
+        if sets.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        grown = stored(grown.join(sets.select("fold", "found"), ["fold", "found"], "left_semi").select("fold", "n", "clients", "items", "found"), "baskets")
+
+
+def association_rules(itemsets: DataFrame, min_confidence: float = 0.1, by: Sequence[str] = ()) -> DataFrame:
+    """Rules A -> I \\ A for every itemset I of 2+ items and non-empty proper subset A, for each value of ``by``."""
     big = itemsets.filter(F.size("items") >= 2)
     masks = big.select(
+        *by,
         "items",
         "support",
         F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 2)).alias("mask"),
     )
     split = masks.select(
+        *by,
         "support",
         F.expr("filter(items, (x, i) -> (shiftright(mask, i) & 1) = 1)").alias("antecedent"),
         F.expr("filter(items, (x, i) -> (shiftright(mask, i) & 1) = 0)").alias("consequent"),
     )
-    sup = itemsets.select("items", F.col("support").alias("s"))
+    sup = itemsets.select(*by, "items", F.col("support").alias("s"))
     # Every subset of a frequent set is frequent, so both lookups succeed.
     r = split.join(
-        sup.withColumnRenamed("items", "antecedent").withColumnRenamed("s", "sa"), "antecedent"
-    ).join(sup.withColumnRenamed("items", "consequent").withColumnRenamed("s", "sc"), "consequent")
+        sup.withColumnRenamed("items", "antecedent").withColumnRenamed("s", "sa"), [*by, "antecedent"]
+    ).join(sup.withColumnRenamed("items", "consequent").withColumnRenamed("s", "sc"), [*by, "consequent"])
     conf = F.col("support") / F.col("sa")
     return r.select(
+        *by,
         "antecedent",
         "consequent",
         "support",
@@ -91,22 +126,64 @@ def rule_weight(formula: str = "v11") -> F.Column:
     raise ValueError(formula)
 
 
-def portfolio_scores(portfolios: DataFrame, rules: DataFrame, formula: str = "v11") -> DataFrame:
-    """(portfolio, candidate, score) for each distinct portfolio over applicable rules."""
-    r = rules.select("antecedent", F.explode("consequent").alias("candidate"), rule_weight(formula).alias("w"))
+def portfolio_scores(portfolios: DataFrame, rules: DataFrame, formula: str = "v11", by: Sequence[str] = ()) -> DataFrame:
+    """(portfolio, candidate, score) for each distinct portfolio over applicable rules, for each value of ``by``."""
+    r = rules.select(*by, "antecedent", F.explode("consequent").alias("candidate"), rule_weight(formula).alias("w"))
     first = r.withColumn("key", F.element_at("antecedent", 1))
-    pf = portfolios.select("portfolio", F.explode("portfolio").alias("key"))
+    pf = portfolios.select(*by, "portfolio", F.explode("portfolio").alias("key"))
     # Join on the antecedent's smallest item, then test full containment.
-    m = pf.join(first, "key").filter(F.size(F.array_except("antecedent", "portfolio")) == 0)
+    m = pf.join(first, [*by, "key"]).filter(F.size(F.array_except("antecedent", "portfolio")) == 0)
     agg = F.max("w") if formula == "v10" else F.sum("w")
-    return m.groupBy("portfolio", "candidate").agg(agg.alias("score"))
+    return m.groupBy(*by, "portfolio", "candidate").agg(agg.alias("score"))
+
+
+def portfolios(p: DataFrame) -> DataFrame:
+    """``client_id, event_id, ts, portfolio``: the items that the client had bought strictly before each purchase.
+
+    A client's first purchase of every item, one short list, tells all portfolios.
+    """
+    firsts = p.groupBy("client_id", "item").agg(F.min(F.struct("ts", "event_id")).alias("first"))
+    firsts = firsts.groupBy("client_id").agg(F.array_sort(F.collect_list(F.struct("item", "first"))).alias("firsts"))
+    held = F.filter("firsts", lambda h: h["first"] < F.struct("ts", "event_id"))
+    return p.select("client_id", "event_id", "ts").join(firsts, "client_id").select("client_id", "event_id", "ts", F.transform(held, lambda h: h["item"]).alias("portfolio"))
+
+
+def fold_baskets(p: DataFrame, held: DataFrame, folds: DataFrame) -> DataFrame:
+    """``fold, items, clients``: baskets of each fold's training purchases, without every client's last one.
+
+    A client has one basket in a fold: what it held before its last training
+    purchase. Baskets are counted once where they start and taken off where
+    the next one starts, so no client is repeated for every fold.
+    """
+    order = with_position(p.select("client_id", "event_id", "ts"))
+    order = neighbours(order, ["ts"], [-1]).join(held.select("client_id", "event_id", "portfolio"), ["client_id", "event_id"])
+    order = order.where(F.size("portfolio") > 0).groupBy("ts", "ts_next1", "portfolio").agg(F.count("*").alias("n"))
+    spans = order.join(folds.select("fold", "cutoff"), (F.col("ts") < F.col("cutoff")) & (F.col("ts_next1").isNull() | (F.col("ts_next1") >= F.col("cutoff"))))
+    return spans.groupBy("fold", F.col("portfolio").alias("items")).agg(F.sum("n").alias("clients"))
+
+
+def fold_rule_scores(p: DataFrame, folds: DataFrame) -> DataFrame:
+    """Rule score of every candidate at every anchor of every fold, with rules of the fold's training purchases.
+
+    Anchors are the first purchases of client-days that have a label inside
+    their side of the fold: ``fold, client_id, event_id, candidate,
+    is_validation, score``; scores of 0 have no row.
+    """
+    held = stored(portfolios(p), "portfolios")
+    rules = association_rules(fold_itemsets(fold_baskets(p, held, folds)), by=["fold"])
+    days = sessions(p).select("client_id", F.col("first_event_id").alias("event_id"), "ts", "n", "next_ts")
+    anchors = days.join(folds.select("fold", "cutoff", "val_end"), F.col("ts") < F.col("val_end"))
+    later = F.col("ts") >= F.col("cutoff")
+    end = F.when(later, F.col("val_end")).otherwise(F.col("cutoff"))
+    anchors = anchors.where((F.col("n") > 1) | (F.col("next_ts") < end)).select("fold", "client_id", "event_id", later.cast("int").alias("is_validation"))
+    anchors = anchors.join(held.where(F.size("portfolio") > 0).drop("ts"), ["client_id", "event_id"])
+    scores = portfolio_scores(anchors.select("fold", "portfolio").distinct(), rules, by=["fold"]).where("score > 0")
+    return anchors.join(scores, ["fold", "portfolio"]).select("fold", "client_id", "event_id", "candidate", "is_validation", "score")
 
 
 def rule_scores(p: DataFrame, rules: DataFrame, formula: str = "v11") -> DataFrame:
     """As-of rule score of every candidate at every purchase (portfolio = strictly earlier items)."""
-    vocab = vocabulary(p)
-    h = item_history(p, p.select("client_id", "event_id", "ts"), vocab).filter(F.col("prior_count") > 0)
-    port = h.groupBy("client_id", "event_id").agg(F.array_sort(F.collect_list("candidate")).alias("portfolio"))
+    port = portfolios(p).where(F.size("portfolio") > 0)
     distinct = port.select("portfolio").distinct()
     scores = portfolio_scores(distinct, rules, formula)
     return port.join(scores, "portfolio").filter(F.col("score") > 0).select(

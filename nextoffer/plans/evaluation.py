@@ -43,7 +43,8 @@ def _scored(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ranking_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """HR, MRR and NDCG at 1/3/5 overall, for renewal and cross-sell queries, plus the objective."""
-    return rk.sliced_metrics(rk.per_query(_scored(spark, source_dir)))
+    query = ["client_id", "event_id"]
+    return rk.sliced_metrics(rk.per_query(rk.with_rank(_scored(spark, source_dir), "p", query), query))
 
 
 def baseline_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -187,8 +188,8 @@ def softmax_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rank_fusion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reciprocal rank fusion (k = 60) of transition and popularity rankings."""
-    f = rk.rank_fusion(_scored(spark, source_dir), {"p": 0.5, "pop": 0.5}, k=60)
-    return f.select("event_id", "candidate", "rank_p", "rank_pop", "rrf")
+    f = rk.rank_fusion(_scored(spark, source_dir), {"p": 0.5, "pop": 0.5}, k=60, query=["client_id", "event_id"])
+    return f.select("client_id", "event_id", "candidate", "rank_p", "rank_pop", "rrf")
 
 
 def linear_blend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -384,7 +385,12 @@ OWNERSHIP_SLICED_METRICS_SQL = _OWN + "\n" + "\nUNION ALL ".join(
     for m in rk.METRICS
 )
 
-RANKING_METRICS_SQL = _SCORED + "\n" + _metric_rows("pqm", "'all'") + "\nUNION ALL " + _metric_rows(
+# The same with a query for each policyholder of an offer.
+_SCORED_BY_CLIENT = _SCORED.replace("PARTITION BY event_id", "PARTITION BY client_id, event_id").replace(
+    "FROM scored GROUP BY event_id", "FROM scored GROUP BY client_id, event_id"
+)
+
+RANKING_METRICS_SQL = _SCORED_BY_CLIENT + "\n" + _metric_rows("pqm", "'all'") + "\nUNION ALL " + _metric_rows(
     "pqm", "slice", "GROUP BY slice"
 ) + """
 UNION ALL SELECT 'all', 'objective', 0.4 * avg(hr3) + 0.6 * avg(ndcg3), count(*) FROM pqm"""
@@ -459,12 +465,12 @@ FROM (SELECT event_id, candidate, p, max(p) OVER (PARTITION BY event_id) AS m FR
 
 RANK_FUSION_SQL = _SCORED + """,
 r AS (
-    SELECT event_id, candidate,
-        CAST(row_number() OVER (PARTITION BY event_id ORDER BY p DESC, candidate, client_id) AS INTEGER) AS rank_p,
-        CAST(row_number() OVER (PARTITION BY event_id ORDER BY pop DESC, candidate, client_id) AS INTEGER) AS rank_pop
+    SELECT client_id, event_id, candidate,
+        CAST(row_number() OVER (PARTITION BY client_id, event_id ORDER BY p DESC, candidate) AS INTEGER) AS rank_p,
+        CAST(row_number() OVER (PARTITION BY client_id, event_id ORDER BY pop DESC, candidate) AS INTEGER) AS rank_pop
     FROM scored
 )
-SELECT event_id, candidate, rank_p, rank_pop, 0.5 / (60 + rank_p) + 0.5 / (60 + rank_pop) AS rrf FROM r"""
+SELECT client_id, event_id, candidate, rank_p, rank_pop, 0.5 / (60 + rank_p) + 0.5 / (60 + rank_pop) AS rrf FROM r"""
 
 _NORM = _SCORED + """,
 nrm AS (
@@ -552,7 +558,7 @@ SELECT avg(precision) AS precision, count(*) AS clients FROM per"""
 _DAYS = PURCHASES_CTE + """,
 days AS (SELECT ts, count(*) AS n FROM purchases GROUP BY ts)"""
 
-_FOLDS_CTE = _DAYS + """,
+FOLDS_CTE = _DAYS + """,
 b AS (SELECT min(ts) + INTERVAL 6 MONTH AS s, max(ts) - INTERVAL 3 MONTH AS e FROM purchases),
 f0 AS (SELECT CASE WHEN day(s) = 1 THEN s ELSE date_trunc('month', s) + INTERVAL 1 MONTH END AS first, e FROM b),
 cut AS (SELECT CAST(unnest(generate_series(CAST(first AS DATE), CAST(e AS DATE), INTERVAL 3 MONTH)) AS DATE) AS cutoff FROM f0),
@@ -564,7 +570,7 @@ c AS (
 ),
 k AS (SELECT *, row_number() OVER (ORDER BY cutoff) AS fold, count(*) OVER () AS nf FROM c WHERE train_rows >= 500 AND val_rows >= 100)"""
 
-TEMPORAL_FOLDS_SQL = _FOLDS_CTE + """
+TEMPORAL_FOLDS_SQL = FOLDS_CTE + """
 SELECT CAST(fold AS INTEGER) AS fold, cutoff, val_end, fold = nf AND nf >= 2 AS is_holdout,
     CAST(train_rows AS BIGINT) AS train_rows, CAST(val_rows AS BIGINT) AS val_rows FROM k"""
 
@@ -585,7 +591,7 @@ SELECT client_id,
     CASE WHEN ('0x' || substr(md5('42|' || client_id), 1, 8))::UBIGINT % 100 < 80 THEN 'train' ELSE 'test' END AS side
 FROM (SELECT DISTINCT client_id FROM purchases)"""
 
-FOLD_SCREENING_SQL = _FOLDS_CTE + """,
+FOLD_SCREENING_SQL = FOLDS_CTE + """,
 sides AS (
     SELECT f.fold, p.item, CASE WHEN p.ts < f.cutoff THEN 'train' ELSE 'val' END AS side
     FROM k f JOIN purchases p ON p.ts < f.val_end
