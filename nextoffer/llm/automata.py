@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextoffer.llm.passages import NOWHERE, covered, repeated_windows, window_runs, word_symbols
+from nextoffer.llm.passages import NO_ID, NOWHERE, covered, documents, repeated_windows, window_runs, word_symbols
 from nextoffer.llm.tables import map_texts
 
 GRAM = 5
@@ -83,7 +83,7 @@ class SuffixAutomaton:
 def earliest_in(table: pa.Table, window: int) -> pa.Table:
     """Build the automaton of a shard's stretches and stream the stretches through it."""
     automaton = SuffixAutomaton()
-    words = [np.frombuffer(body, np.uint32).tolist() for body in table.column("body").to_pylist()]
+    words = [np.frombuffer(body, np.uint64).tolist() for body in table.column("body").to_pylist()]
     for sequence, document in zip(words, table.column("first_doc").to_pylist(), strict=True):
         automaton.add(sequence, document)
     automaton.spread()
@@ -99,7 +99,8 @@ def without_earlier_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     compared as they are. All runs are judged on the original texts.
 
     Null texts have no words. Rows that repeat an id are one document and
-    remove nothing from each other. An empty table gives an empty result.
+    remove nothing from each other; so are rows without an id, which come
+    before all others. An empty table gives an empty result.
     """
     def compare(group: pa.Table) -> pa.Table:
         return earliest_in(group, window)
@@ -116,8 +117,9 @@ def without_earlier_passages(docs: DataFrame, window: int = 13) -> DataFrame:
             types = [pa.int64(), pa.int64(), pa.string()]
             yield pa.record_batch([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], ["doc_id", "n_words", "n_removed", "kept"])
 
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs = documents(docs)
     repeated = repeated_windows(docs, word_symbols, window, min(GRAM, window), True, compare, WORDS_PER_SHARD)
-    return docs.join(repeated, "doc_id", "left").select("doc_id", "text", "removed").transform(
+    cleaned = docs.join(repeated, ["doc_id", "part"], "left").select("doc_id", "text", "removed").transform(
         map_texts, remove, "doc_id long, n_words long, n_removed long, kept string"
     )
+    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -30,7 +30,10 @@ def flips(most: int) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """Fingerprints of benchmark items in a multi-index over 16-bit blocks."""
+    """Fingerprints of benchmark items of at least ``shingle_words`` words in a multi-index over 16-bit blocks.
+
+    Items that are shorter all have one length, which is then the shingle's.
+    """
 
     def __init__(self, items: list[tuple[int, str]], shingle_words: int) -> None:
         self.k = shingle_words
@@ -140,7 +143,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
     documents have no row. Texts are lower-cased (A-Z) and cut at ASCII white
     space. A window has as many words as the item. Its SimHash fingerprint is
     looked up in the items' multi-index, and items within the radius are
-    compared by the weighted Jaccard similarity of five-word shingles.
+    compared by the weighted Jaccard similarity of five-word shingles; shorter
+    items are one shingle, and any text that holds it contains them.
 
     The benchmark is taken in blocks of bounded size and every block is held
     against all documents. Null or blank items and documents match nothing;
@@ -160,26 +164,35 @@ def against_block(docs: DataFrame, items: list[tuple[int, str]], shingle_words:
     shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, reader = BenchmarkIndex(shared.value, shingle_words), WordReader(lower=True)
-        known_runs = index.known_runs(reader)
+        reader = WordReader(lower=True)
+        # A shingle is never longer than the item, so short items are found inside longer texts too.
+        by_size: dict[int, list[tuple[int, str]]] = {}
+        for item_id, text in shared.value:
+            by_size.setdefault(min(shingle_words, len(text.encode("utf-8", "replace").split())), []).append((item_id, text))
+        indexes = [BenchmarkIndex(items, size) for size, items in by_size.items() if size]
+        indexes = [(index, index.known_runs(reader)) for index in indexes]
         for batch in batches:
-            found = []
-            texts, ids = batch.column("text"), batch.column("doc_id")
-            for piece in reader.pieces(texts) if known_runs else ():
-                marked = np.zeros(len(piece.hashes) + 1, bool)
-                for size, known in known_runs.items():
-                    runs = window_hashes(piece.hashes, size)
-                    at = np.searchsorted(known, runs)
-                    marked[: len(runs)] |= known[np.minimum(at, len(known) - 1)] == runs
-                counts = np.concatenate([[0], np.cumsum(marked)])
-                for k in np.flatnonzero(counts[piece.bounds[1:]] > counts[piece.bounds[:-1]]):
-                    a, b = piece.bounds[k], piece.bounds[k + 1]
-                    words = texts[int(piece.first + k)].as_py().encode("utf-8", "replace").lower().split()
-                    doc_id = ids[int(piece.first + k)].as_py()
-                    for item, (likeness, start, size) in index.matches(words, np.flatnonzero(marked[a:b]), threshold).items():
-                        found.append((doc_id, item, start, size, likeness))
-            columns = list(zip(*found, strict=True)) or [()] * 5
-            types = [pa.int64()] * 4 + [pa.float64()]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "item_id", "start_word", "n_words", "similarity"])
+            best: dict[tuple, tuple[float, int, int]] = {}
+            texts = batch.column("text")
+            for piece in reader.pieces(texts) if indexes else ():
+                for index, known_runs in indexes:
+                    marked = np.zeros(len(piece.hashes) + 1, bool)
+                    for size, known in known_runs.items():
+                        runs = window_hashes(piece.hashes, size)
+                        at = np.searchsorted(known, runs)
+                        marked[: len(runs)] |= known[np.minimum(at, len(known) - 1)] == runs
+                    counts = np.concatenate([[0], np.cumsum(marked)])
+                    for k in np.flatnonzero(counts[piece.bounds[1:]] > counts[piece.bounds[:-1]]):
+                        a, b = piece.bounds[k], piece.bounds[k + 1]
+                        words = texts[int(piece.first + k)].as_py().encode("utf-8", "replace").lower().split()
+                        for item, found in index.matches(words, np.flatnonzero(marked[a:b]), threshold).items():
+                            key = int(piece.first + k), item
+                            if found[0] > best.get(key, (0.0, 0, 0))[0]:
+                                best[key] = found
+            rows = [(item, start, size, likeness) for (_, item), (likeness, start, size) in best.items()]
+            columns = list(zip(*rows, strict=True)) or [()] * 4
+            types = [pa.int64()] * 3 + [pa.float64()]
+            ids = batch.column("doc_id").take(pa.array([row for row, _ in best], pa.int64()))
+            yield pa.record_batch([ids, *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], ["doc_id", "item_id", "start_word", "n_words", "similarity"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).transform(map_texts, search, RESULT)

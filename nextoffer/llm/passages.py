@@ -29,28 +29,33 @@ from nextoffer.sources.scratch import stored
 PLACES = np.uint64((1 << 24) - 1)
 NOWHERE = 1 << 62
 ANYWHERE = -(1 << 63)
+NO_ID = ANYWHERE + 1
 RUNS = "array<struct<at: int, n: int, first: long>>"
 
 
 @dataclass
 class Symbols:
-    """Symbols of whole texts ``first`` to ``last`` of a batch; ``bounds`` are the texts' ends."""
+    """Symbols of whole texts ``first`` to ``last`` of a batch; ``bounds`` are the texts' ends.
+
+    ``kind`` is the number type whose top bits of a code tell all symbols apart.
+    """
 
     first: int
     last: int
     codes: np.ndarray
     bounds: np.ndarray
+    kind: type
 
 
 def word_symbols(texts: pa.Array) -> Iterator[Symbols]:
     for piece in WordReader(lower=False).pieces(texts):
-        yield Symbols(piece.first, piece.last, piece.hashes, piece.bounds)
+        yield Symbols(piece.first, piece.last, piece.hashes, piece.bounds, np.uint64)
 
 
 def byte_symbols(texts: pa.Array) -> Iterator[Symbols]:
     codes = mixed(np.arange(1, 257, dtype=np.uint64))
     for first, last, data, offsets in byte_pieces(texts):
-        yield Symbols(first, last, codes[data], offsets)
+        yield Symbols(first, last, codes[data], offsets, np.uint32)
 
 
 def stretches(symbols: Symbols, grams: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,21 +86,27 @@ def stretches(symbols: Symbols, grams: np.ndarray, window: int, gram: int) -> tu
     return begin[whole], windows[whole], grams[place[begin[whole]]]
 
 
+def documents(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` and ``part``, which tells apart different texts with one id; null ids become ``NO_ID``."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), text).withColumn("part", F.hash("text"))
+
+
 def stretch_table(docs: DataFrame, read: Callable, window: int, gram: int) -> DataFrame:
-    """``doc_id, start, windows, anchor, content`` of every stretch; content is a hash of all its symbols."""
+    """``doc_id, part, start, windows, anchor, content`` of every stretch; content is a hash of all its symbols."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run_hash = RunHash()
         for batch in batches:
-            ids = batch.column("doc_id").fill_null(-1).to_numpy()
+            ids, parts = batch.column("doc_id").to_numpy(), batch.column("part").to_numpy()
             for symbols in read(batch.column("text")):
                 sums = run_hash.sums(symbols.codes)
                 begin, windows, anchors = stretches(symbols, run_hash.neighbours(sums, gram), window, gram)
                 content = run_hash.slices(sums, begin, begin + windows + window - 1)
                 text = np.searchsorted(symbols.bounds, begin, "right") - 1
-                columns = [ids[symbols.first + text], (begin - symbols.bounds[text]).astype(np.int32), windows.astype(np.int32), anchors.view(np.int64), content.view(np.int64)]
-                yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "start", "windows", "anchor", "content"])
+                columns = [ids[symbols.first + text], parts[symbols.first + text], (begin - symbols.bounds[text]).astype(np.int32), windows.astype(np.int32), anchors.view(np.int64), content.view(np.int64)]
+                yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "part", "start", "windows", "anchor", "content"])
 
-    return docs.transform(map_texts, cut, "doc_id long, start int, windows int, anchor long, content long")
+    return docs.transform(map_texts, cut, "doc_id long, part int, start int, windows int, anchor long, content long")
 
 
 def repeated_windows(
@@ -107,9 +118,9 @@ def repeated_windows(
     compare: Callable[[pa.Table], pa.Table],
     per_shard: int,
 ) -> DataFrame:
-    """``doc_id, removed``: runs ``at, n`` of neighbouring windows that ``compare`` finds repeated.
+    """``doc_id, part, removed``: runs ``at, n`` of neighbouring windows that ``compare`` finds repeated.
 
-    ``docs`` has ``doc_id`` and ``text``. Stretches of equal content are
+    ``docs`` comes from :func:`documents`. Stretches of equal content are
     compared once, however many documents hold them. ``compare`` gets one
     shard of different stretches (``anchor, content, windows, copies,
     first_doc, body``) and returns ``content`` and ``runs`` made by
@@ -122,8 +133,8 @@ def repeated_windows(
     shared = F.min("doc_id") != F.max("doc_id") if across_documents else F.count("*") > 1
     anchors = rows.groupBy("anchor").agg(shared.alias("shared"), (F.sum(F.col("windows") + window) > per_shard).alias("common"))
     found = stored(rows.join(anchors.where("shared").drop("shared"), "anchor"), "stretches")
-    different = found.groupBy("content", "anchor", "windows", "common").agg(F.min(F.struct("doc_id", "start")).alias("at"), F.count("*").alias("copies"))
-    wanted = different.groupBy(F.col("at.doc_id").alias("doc_id")).agg(
+    different = found.groupBy("content", "anchor", "windows", "common").agg(F.min(F.struct("doc_id", "part", "start")).alias("at"), F.count("*").alias("copies"))
+    wanted = different.groupBy("at.doc_id", "at.part").agg(
         F.collect_list(F.struct(F.col("at.start").alias("start"), "windows", "anchor", "content", "copies", "common")).alias("wanted")
     )
 
@@ -134,7 +145,7 @@ def repeated_windows(
             for symbols in read(batch.column("text")):
                 for k in range(symbols.first, symbols.last):
                     a, b = symbols.bounds[k - symbols.first : k - symbols.first + 2]
-                    codes = (symbols.codes[a:b] >> np.uint64(32)).astype(np.uint32)
+                    codes = (symbols.codes[a:b] >> np.uint64(64 - 8 * symbols.kind().itemsize)).astype(symbols.kind)
                     part = lists[k].values
                     part = part.filter(pc.invert(part.field("common")))
                     starts, windows = (part.field(c).to_numpy() for c in ("start", "windows"))
@@ -162,7 +173,7 @@ def repeated_windows(
                     yield pa.record_batch([pa.array(c) for c in columns], ["content", "at", "key", "copies", "first_doc"])
 
     # An outer join here as at the end, where removals are joined: Spark then shuffles the texts once for both.
-    joined = docs.join(wanted, "doc_id", "left")
+    joined = docs.join(wanted, ["doc_id", "part"], "left")
     cut = joined.select("doc_id", "text", "wanted").transform(
         map_texts, bodies, "anchor long, content long, windows int, copies long, first_doc long, body binary"
     )
@@ -180,7 +191,7 @@ def repeated_windows(
         results = results.unionByName(single.select("content", "at", "key").join(held, "key").groupBy("content").agg(runs))
     repeated = found.join(results, "content").withColumn("runs", F.filter("runs", lambda r: r["first"] < F.col("doc_id"))).where(F.size("runs") > 0)
     moved = F.transform("runs", lambda r: F.struct((F.col("start") + r["at"]).alias("at"), r["n"].alias("n")))
-    return repeated.select("doc_id", moved.alias("runs")).groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("removed"))
+    return repeated.select("doc_id", "part", moved.alias("runs")).groupBy("doc_id", "part").agg(F.flatten(F.collect_list("runs")).alias("removed"))
 
 
 def window_runs(first: np.ndarray, windows: np.ndarray) -> pa.Array:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextoffer.llm.passages import ANYWHERE, NOWHERE, byte_symbols, covered, repeated_windows, window_runs
+from nextoffer.llm.passages import ANYWHERE, NO_ID, NOWHERE, byte_symbols, covered, documents, repeated_windows, window_runs
 from nextoffer.llm.tables import map_texts
 
 GRAM = 48
@@ -97,8 +97,8 @@ def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     ends; a string may be repeated in the same document and may overlap its
     copy. All strings are judged on the original texts.
 
-    Null texts are empty. Rows that repeat an id and its text are copies of
-    each other. An empty table gives an empty result.
+    Null texts are empty. Every row is a text of its own, also with a repeated
+    id or none. An empty table gives an empty result.
     """
     def compare(group: pa.Table) -> pa.Table:
         return repeated_in(group, length)
@@ -115,8 +115,9 @@ def without_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
             types = [pa.int64()] * 3 + [pa.binary()]
             yield pa.record_batch([batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    docs = documents(docs)
     repeated = repeated_windows(docs, byte_symbols, length, min(GRAM, length), False, compare, SORTED_AT_ONCE)
-    return docs.join(repeated, "doc_id", "left").select("doc_id", "text", "removed").transform(
+    cleaned = docs.join(repeated, ["doc_id", "part"], "left").select("doc_id", "text", "removed").transform(
         map_texts, remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
+    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

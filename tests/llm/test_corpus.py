@@ -16,7 +16,7 @@ from nextoffer.llm.automata import earliest_in, without_earlier_passages
 from nextoffer.llm.decontaminate import BenchmarkIndex, contaminated
 from nextoffer.llm.language import fit_language_model, identify
 from nextoffer.llm.mixing import mix
-from nextoffer.llm.passages import byte_symbols, repeated_windows, word_symbols
+from nextoffer.llm.passages import byte_symbols, documents, repeated_windows, word_symbols
 from nextoffer.llm.scoring import text_scores
 from nextoffer.llm.simhash import fingerprint, near_pairs, simhash_groups
 from nextoffer.llm.suffix_sort import repeated_in, suffix_order, without_repeated_strings
@@ -109,7 +109,7 @@ def test_common_lines_are_spread(spark, read, window, gram, across, compare):
     """A line that many different texts share never brings all of them to one task, and the result stays the same."""
     line, passage = phrase(7, 30), phrase(8, 40)
     texts = [f"{phrase(1000 + k, 40)} {line} {passage if k % 9 == 0 else phrase(2000 + k, 40)}" for k in range(120)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
 
     def bounded(most):
         def checked(group):
@@ -126,6 +126,31 @@ def test_common_lines_are_spread(spark, read, window, gram, across, compare):
     assert found and found == bounded(1_000_000)
 
 
+def test_passages_of_rows_with_one_id_or_none(spark):
+    """Different texts with one id stay apart; copies without an id are found like all others."""
+    passage = phrase(30, 60)
+    rows = [(None, passage), (1, phrase(31, 50)), (1, "short"), (2, passage + " end"), (2, phrase(32, 70)), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter((r.doc_id, r.n_words, r.n_removed) for r in without_earlier_passages(docs).collect())
+    assert found == Counter([(None, 60, 0), (1, 50, 0), (1, 1, 0), (2, 61, 60), (2, 70, 0), (None, 1, 0)])
+    size = len(passage)
+    found = {(r.doc_id, r.n_bytes, r.n_removed) for r in without_repeated_strings(docs).collect()}
+    assert {(None, size, size), (2, size + 4, size)} <= found and sum(r[2] for r in found) == 2 * size
+
+
+def test_words_that_differ_in_half_their_hash(spark):
+    """The hashes of these two made-up words share 32 bits; a passage with one is none with the other."""
+    docs = spark.createDataFrame([(k, f"{phrase(33, 20)} {w} {phrase(34, 12)}") for k, w in enumerate(["n216579", "n257316"])], "doc_id long, text string")
+    assert by_id(without_earlier_passages(docs), "n_words", "n_removed") == {0: (33, 0), 1: (33, 20)}
+
+
+def test_short_items_inside_long_texts(spark):
+    items = [(1, "zebra quartz"), (2, "Alpha beta gamma delta"), (3, "one")]
+    docs = [(1, f"{phrase(35, 30)} Zebra  quartz {phrase(36, 30)}"), (2, "so alpha beta gamma delta ends"), (3, "zebra and quartz"), (4, "there was one")]
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.start_word, r.n_words) for r in found.collect()} == {(1, 1, 30, 2), (2, 2, 1, 4), (4, 3, 2, 1)}
+
+
 def test_near_copies(odd_docs, texts):
     prints = {i: fingerprint(t.decode(), 3) % (1 << 64) for i, t in texts.items()}
     expected = smallest_reachable(list(texts), lambda i, j: (prints[i] ^ prints[j]).bit_count() <= 2)
