@@ -22,9 +22,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
+    """Keep the document with the smallest id of every group of near copies; of repeated rows, one stays."""
     copies = simhash_groups(docs, shingle_words=3, max_bits=2).where("component_id != doc_id")
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +35,10 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources reach their target weights."""
-    copies = mix(docs).groupBy("doc_id").agg(F.max("copies").alias("times")).where("times > 0")
-    taken = docs.join(copies.withColumnRenamed("doc_id", "taken_id"), F.col("doc_id") == F.col("taken_id"))
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy")).select(docs.columns)
+    # The rows travel as one value, so none of their columns can clash with the mix's own.
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("document"))
+    taken = mix(rows, keep=["document"]).where("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
 
 
 def token_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
