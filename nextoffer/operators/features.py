@@ -72,7 +72,8 @@ def portfolio_diversity(p: DataFrame) -> DataFrame:
     )
 
 
-def _mean_of(cols: Sequence[str]) -> F.Column:
+def mean_of(cols: Sequence[str]) -> F.Column:
+    """Mean of the columns that hold a value; null if none does."""
     total = F.lit(0.0)
     n = F.lit(0)
     for c in cols:
@@ -90,8 +91,8 @@ def rolling_premium_means(p: DataFrame) -> DataFrame:
     x = running_totals(x, {"__n": F.col("amount").isNotNull().cast("int")})
     return x.select(
         *KEY,
-        _mean_of(["amount_prev1", "amount_prev2", "amount_prev3"]).alias("prev3_mean"),
-        _mean_of(["amount_prev1", "amount_prev2", "amount"]).alias("last3_mean"),
+        mean_of(["amount_prev1", "amount_prev2", "amount_prev3"]).alias("prev3_mean"),
+        mean_of(["amount_prev1", "amount_prev2", "amount"]).alias("last3_mean"),
         F.when(F.col("__n") > 0, F.col("__sum").cast("double") / F.col("__n")).alias("expanding_mean"),
     )
 

@@ -31,16 +31,18 @@ def output_path(spark: SparkSession, name: str) -> str:
 def write_table(
     df: DataFrame, name: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None
 ) -> DataFrame:
-    """Write ``df`` as the parquet table ``name`` (replacing it) and read it back.
+    """Write ``df`` as the newest version of the parquet table ``name`` and read it back.
 
-    Reading the written table back cuts the lineage, so a lost executor never
+    Earlier versions stay, so results that were returned before can still be
+    read. Reading the written table back cuts the lineage, so a lost executor never
     forces the upstream plan to run again. A partitioned table is first
     range-partitioned on its partition columns (then ``cluster_by``), so each
     task writes a few large files instead of one small file per partition
     value, and rows are clustered for later reads.
     """
     spark = df.sparkSession
-    path = output_path(spark, name)
+    root = output_path(spark, name)
+    path = f"{root}/v={max(_versions(spark, root), default=0) + 1}"
     if partition_by:
         df = df.repartitionByRange(*partition_by, *(cluster_by or []))
     w = df.write.mode("overwrite")
@@ -50,6 +52,15 @@ def write_table(
     return spark.read.parquet(path)
 
 
+def stored_table(spark: SparkSession, name: str) -> DataFrame:
+    """The newest version of a table that ``write_table`` wrote."""
+    root = output_path(spark, name)
+    versions = _versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no table {name} under {root}")
+    return spark.read.parquet(f"{root}/v={versions[-1]}")
+
+
 # Bump when the purchase-history rules change, so stored copies are rebuilt.
 PURCHASES_VERSION = 1
 PURCHASE_SOURCES = ("offers", "offer_parties", "party_roles")

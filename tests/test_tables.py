@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 from nextoffer.plans import quality
-from nextoffer.plans.base import output_path, upsert_table
+from nextoffer.plans.base import stored_table, upsert_table, write_table
 
 SCHEMA = "client_id bigint, owner_type int, age int"
 
@@ -24,6 +24,17 @@ def test_upsert_replaces_contained_keys_and_keeps_others(spark):
         spark.conf.unset("spark.nextoffer.namespace")
 
 
+def test_an_earlier_result_can_be_read_after_the_table_was_written_again(spark):
+    spark.conf.set("spark.nextoffer.namespace", f"test-{uuid.uuid4().hex[:8]}")
+    try:
+        before = write_table(spark.createDataFrame([(1, 1, 30)], SCHEMA), "t")
+        after = write_table(before.selectExpr("client_id + 1 as client_id", "owner_type", "age"), "t")
+        assert [r.client_id for r in before.collect()] == [1]
+        assert [r.client_id for r in after.collect()] == [r.client_id for r in stored_table(spark, "t").collect()] == [2]
+    finally:
+        spark.conf.unset("spark.nextoffer.namespace")
+
+
 def test_purchases_table_is_partitioned_by_month_without_personal_data(spark, sf_small):
     spark.conf.set("spark.nextoffer.namespace", f"test-{uuid.uuid4().hex[:8]}")
     try:
@@ -31,12 +42,12 @@ def test_purchases_table_is_partitioned_by_month_without_personal_data(spark, sf
         assert df.columns == [
             "client_id", "event_id", "contract_id", "ts", "item", "amount", "coverage", "has_claim", "has_debt",
         ]
-        stored = spark.read.parquet(output_path(spark, "purchases"))
+        stored = stored_table(spark, "purchases")
         assert "issue_month" in stored.columns
         months = {r[0] for r in stored.select("issue_month").distinct().collect()}
         assert all(m.day == 1 for m in months)
         assert stored.count() == df.count()
-        findings = spark.read.parquet(output_path(spark, "findings"))
+        findings = stored_table(spark, "findings")
         assert findings.filter("check_name = 'verdict'").count() == 1
     finally:
         spark.conf.unset("spark.nextoffer.namespace")
