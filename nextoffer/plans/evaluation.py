@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nextoffer.operators import backtest as bt
 from nextoffer.operators import folds as fd
 from nextoffer.operators import ranking as rk
+from nextoffer.operators.clients import client_dimension
 from nextoffer.operators.purchases import purchase_geography
 from nextoffer.operators.stats import global_popularity
 from nextoffer.operators.transitions import decayed_transitions, transition_grid
@@ -314,6 +315,14 @@ def transition_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return write_table(bt.transition_backtest(p, folds), "transition_backtest")
 
 
+def segment_transition_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-fold metrics of transitions fitted per client segment against those of all clients."""
+    parties, roles = load(spark, source_dir, "offer_parties"), load(spark, source_dir, "party_roles")
+    p = purchase_geography(parties, roles, purchases(spark, source_dir))
+    clients = client_dimension(load(spark, source_dir, "client_master")).select("client_id", "age_band", "owner_type")
+    return bt.segment_backtest(p, clients, fd.temporal_folds(p))
+
+
 def cv_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Back-test metrics summarised over folds, without fold 1 and the holdout."""
     p = purchases(spark, source_dir)
