@@ -90,10 +90,14 @@ def any_future_labels(p: DataFrame) -> DataFrame:
 def expand_candidates(
     p: DataFrame, anchors: DataFrame, lab: DataFrame, vocab: Sequence[int]
 ) -> DataFrame:
-    """Every anchor x every vocabulary item with label and the candidate's as-of history."""
+    """Every anchor x every vocabulary item with label and the candidate's as-of history.
+
+    Labels that name their client go to that client's anchors only.
+    """
     h = item_history(p, anchors.select("client_id", "event_id", "ts"), vocab)
     x = h.join(anchors.select("event_id", "client_id", F.col("item").alias("anchor_item")), ["client_id", "event_id"])
-    x = x.join(lab.select("event_id", "candidate", "label"), ["event_id", "candidate"], "left")
+    row = [c for c in ("client_id", "event_id", "candidate") if c in lab.columns]
+    x = x.join(lab.select(*row, "label"), row, "left")
     had = (F.col("prior_count") > 0).cast("int")
     return x.select(
         "client_id",
