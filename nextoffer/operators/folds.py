@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextoffer.functions.columns import md5_bucket
+from nextoffer.operators.quantiles import exact_quantiles
 
 
 def daily_counts(p: DataFrame) -> DataFrame:
@@ -108,7 +109,7 @@ def quantile_split(p: DataFrame, offers: DataFrame, q: float = 0.8) -> DataFrame
     o = offers.dropDuplicates(["offer_id"]).select(F.col("offer_id").alias("event_id"), "valid_from")
     x = p.join(o, "event_id").filter(F.col("valid_from").isNotNull())
     micros = F.unix_micros(F.col("valid_from").cast("timestamp")).cast("double")
-    cut = x.select(F.percentile(micros, F.lit(q))).scalar()
+    cut = F.lit(exact_quantiles(x, micros, [q]).get(None, [None])[0]).cast("double")
     return x.withColumn("is_test", micros > cut)
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nextoffer.operators.quantiles import exact_quantiles
+from nextoffer.operators.sequence import vocabulary
+
 
 def popularity(p: DataFrame, region: str = "province") -> DataFrame:
     """Global and per-region purchase share of every item.
@@ -39,7 +42,9 @@ def global_popularity(p: DataFrame) -> DataFrame:
 
 def business_value(p: DataFrame) -> DataFrame:
     """Median premium per item, min-max scaled over items; all equal gives 0."""
-    med = p.groupBy("item").agg(F.median("amount").alias("median_amount"))
+    medians = exact_quantiles(p, "amount", [0.5], by="item")
+    items = [(item, medians.get(item, [None])[0]) for item in vocabulary(p)]
+    med = p.sparkSession.createDataFrame(items, "item int, median_amount double")
     lo = med.select(F.min("median_amount")).scalar()
     hi = med.select(F.max("median_amount")).scalar()
     score = F.when(F.col("median_amount").isNull(), F.lit(None).cast("double")).when(
