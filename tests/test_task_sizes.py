@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from nextoffer.operators import ranking
+from nextoffer.operators import learners, ranking
 
 
 def test_random_draws_are_kept_as_bytes(spark, monkeypatch):
@@ -15,3 +15,14 @@ def test_random_draws_are_kept_as_bytes(spark, monkeypatch):
     found = {r.metric: r.value for r in ranking.random_baseline(rows, runs=20).collect()}
     assert found["hr3"] == 1 and 0.2 < found["hr1"] < 0.5
     assert [r[0] for r in kept[0].select(F.length("draws")).distinct().collect()] == [160]
+
+
+def test_next_item_fits_run_in_few_tasks(spark, monkeypatch):
+    """However many partitions the rows come in, a fit reads as few as their size needs."""
+    rows = spark.range(400).select(
+        F.col("id").alias("client_id"), (F.col("id") % 2).cast("int").alias("next_item"), (F.col("id") % 3).alias("n_0"), F.lit(1).alias("prior_count")
+    )
+    parts, weighted = [], learners.balanced_weights
+    monkeypatch.setattr(learners, "balanced_weights", lambda df, **more: parts.append(df.rdd.getNumPartitions()) or weighted(df, **more))
+    assert [r[0] for r in learners.fit_next_item(rows.repartition(60), [0])] == [0]
+    assert max(parts) <= 2 * spark.sparkContext.defaultParallelism
